@@ -86,3 +86,8 @@ def first_element_text(html: Column | str, tag: str) -> Column:
 def regex_first(c: Column | str, pattern: str, group: int = 1) -> Column:
     """First regex group, NULL when there is no match or the group is empty."""
     return blank_to_null(F.regexp_extract(col(c), pattern, group))
+
+
+def try_cast(c: Column | str, to: str) -> Column:
+    """Cast that yields NULL instead of failing (ANSI mode stays on elsewhere)."""
+    return col(c).try_cast(to)
