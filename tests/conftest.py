@@ -1,43 +1,3 @@
-"""Shared fixtures: one local Spark session and the test table folders."""
+from sparkfixtures import data_root, odd, sf001, sf01, spark
 
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-from ferrule.session import DEFAULTS
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    work = tempfile.mkdtemp(prefix="ferrule-tests-")
-    builder = SparkSession.builder.master("local[4]").appName("ferrule-tests")
-    for key, value in DEFAULTS.items():
-        builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", "8").config("spark.checkpoint.dir", f"{work}/checkpoints")
-    session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
+__all__ = ["data_root", "odd", "sf001", "sf01", "spark"]
