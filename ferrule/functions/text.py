@@ -91,3 +91,13 @@ def regex_first(c: Column | str, pattern: str, group: int = 1) -> Column:
 def try_cast(c: Column | str, to: str) -> Column:
     """Cast that yields NULL instead of failing (ANSI mode stays on elsewhere)."""
     return col(c).try_cast(to)
+
+
+# ISO-8601 date-time: 'T' or space, optional fraction, optional 'Z' or numeric offset.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def parse_iso_timestamp(c: Column | str) -> Column:
+    """UTC timestamp of ISO-8601 text; anything else gives NULL."""
+    text = col(c)
+    return F.when(text.rlike(ISO_TIMESTAMP), try_cast(text, "timestamp"))
