@@ -42,3 +42,13 @@ def lookup(df: DataFrame, key: Column, lists: DataFrame, facet: str, out: str) -
     """
     side = lists.where(F.col("facet") == facet).select(F.col("term").alias(f"_{out}_term"), F.col("targets").alias(out))
     return df.join(side, key == F.col(f"_{out}_term"), "left").drop(f"_{out}_term")
+
+
+def overlay(builtin: DataFrame, learned: DataFrame) -> DataFrame:
+    """Dictionary with learned entries laid over built-in ones: every (facet, term) the
+    learned dictionary defines takes the learned targets only; other built-in terms stay.
+    ``origin`` tells which dictionary an entry comes from."""
+    b = clean(builtin).withColumn("origin", F.lit("builtin"))
+    l_ = clean(learned).withColumn("origin", F.lit("learned"))
+    kept = b.join(l_.select("facet", "term").distinct(), ["facet", "term"], "left_anti")
+    return kept.unionByName(l_)

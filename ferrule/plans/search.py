@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import ilike, is_absent, lookup_key, remove_quotes, strip_ws
+from ferrule.operators.matching import substring_matches
 from ferrule.operators.dictionary import bounded_broadcast, lookup, target_lists
 from ferrule.operators.ranking import clamp_limit, newest_key, top_k_per_group
 from ferrule.sources.tables import load
@@ -161,32 +162,6 @@ def _prefix_values(patterns: DataFrame, values: DataFrame) -> DataFrame:
     return m.select("sig", "value")
 
 
-def _substring_values(spark: SparkSession, patterns: DataFrame, values: DataFrame) -> DataFrame:
-    """(sig, value) for catalogue values containing the pattern s, ignoring case.
-
-    The key is the longest literal segment of the pattern, joined to the substrings of
-    that length of each distinct value; wildcard patterns keep a residual ILIKE test.
-    """
-    seg = F.sort_array(
-        F.transform(F.split(F.lower("s"), "[%_]"), lambda x: F.struct(F.length(x).alias("l"), x.alias("x"))),
-        asc=False,
-    )
-    p = patterns.select("sig", "s", F.try_element_at(seg, F.lit(1))["x"].alias("segment"), F.lower("s").rlike("[%_]").alias("wild"))
-    p = p.withColumn("slen", F.length("segment"))
-    lengths = sorted(r.slen for r in p.select("slen").distinct().collect() if r.slen is not None)
-    if not lengths:
-        return patterns.select("sig", F.lit(None).cast("string").alias("value")).limit(0)
-    v = values.select("value", F.lower("value").alias("vl"))
-    v = v.select("value", "vl", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("slen"))
-    v = v.where(F.col("slen") <= F.length("vl"))
-    starts = F.when(F.col("slen") == 0, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.length("vl") - F.col("slen") + 1))
-    v = v.select("value", "vl", "slen", F.explode(starts).alias("pos"))
-    v = v.select("value", "slen", F.col("vl").substr(F.col("pos"), F.col("slen")).alias("sub")).distinct()
-    m = p.join(v, (p.slen == v.slen) & (p.segment == v.sub))
-    m = m.where(~F.col("wild") | ilike("value", F.concat(F.lit("%"), "s", F.lit("%"))))
-    return m.select("sig", "value")
-
-
 def _distinct_values(cat: DataFrame, column: str) -> DataFrame:
     return cat.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
 
@@ -213,7 +188,7 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     by_type = e.where(F.col("driver") == "type")
     type_prefix = _prefix_values(by_type.where(F.col("type_targets").isNull()), _distinct_values(cat, "valve_type"))
     by_size = e.where(F.col("driver") == "size")
-    size_sub = _substring_values(spark, by_size, _distinct_values(cat, "size_nominal"))
+    size_sub = substring_matches(by_size, "sig", "s", _distinct_values(cat, "size_nominal"))
     key_sets = [
         keys("type", by_type.where(F.col("type_targets").isNotNull()), F.explode("type_targets")),
         keys("type", type_prefix.join(by_type, "sig"), F.col("value")),
