@@ -101,3 +101,9 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     """UTC timestamp of ISO-8601 text; anything else gives NULL."""
     text = col(c)
     return F.when(text.rlike(ISO_TIMESTAMP), try_cast(text, "timestamp"))
+
+
+def element_inner(html: Column | str, tag: str) -> Column:
+    """Markup inside the first <tag>...</tag> (any case); NULL when there is none."""
+    pattern = rf"(?is)<{tag}\b[^>]*>(.*?)</{tag}\s*>"
+    return F.when(col(html).rlike(pattern), F.regexp_extract(col(html), pattern, 1))
