@@ -54,14 +54,15 @@ def remove_quotes(c: Column | str) -> Column:
 
 
 def decode_entities(c: Column | str, apostrophe: bool = True) -> Column:
-    """Decode the HTML entities &lt; &gt; &quot; &#39; and, last, &amp;."""
+    """Decode the HTML entities &lt; &gt; &quot; &#39; and, last, &amp; (named ones in
+    any case, as HTML allows)."""
     out = col(c)
-    out = F.replace(out, F.lit("&lt;"), F.lit("<"))
-    out = F.replace(out, F.lit("&gt;"), F.lit(">"))
-    out = F.replace(out, F.lit("&quot;"), F.lit('"'))
+    out = F.regexp_replace(out, "(?i)&lt;", "<")
+    out = F.regexp_replace(out, "(?i)&gt;", ">")
+    out = F.regexp_replace(out, "(?i)&quot;", '"')
     if apostrophe:
         out = F.replace(out, F.lit("&#39;"), F.lit("'"))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    return F.regexp_replace(out, "(?i)&amp;", "&")
 
 
 def strip_tags(c: Column | str) -> Column:

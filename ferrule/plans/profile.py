@@ -348,10 +348,10 @@ def _first_field(members: Column, keys: list[str]) -> Column:
     return blank_to_null(F.coalesce(*values))
 
 
-def spec_record_normalise(catalog: DataFrame) -> DataFrame:
-    """Raw label/value records to the nested spec record fields."""
-    m = J.as_object(J.parse("raw_specs"))
-    df = catalog.select("id", m.alias("m"))
+def spec_record_normalise(catalog: DataFrame, key: str = "id", raw: str = "raw_specs") -> DataFrame:
+    """Raw label/value records (JSON text) to the nested spec record fields."""
+    m = J.as_object(J.parse(raw))
+    df = catalog.select(F.col(key).alias("id"), m.alias("m"))
     material = _first_field(F.col("m"), ["Body Material", "body material", "Material"])
     ml = F.lower(material)
     pressure = _first_field(F.col("m"), ["Maximum Pressure", "maximum pressure", "Pressure"])
