@@ -44,6 +44,23 @@ def ilike(value: Column | str, pattern: Column) -> Column:
     return F.ilike(col(value), pattern, F.lit(NO_ESCAPE))
 
 
+def has_wildcard(text: Column | str) -> Column:
+    return F.contains(col(text), F.lit("%")) | F.contains(col(text), F.lit("_"))
+
+
+def ilike_around(value: Column | str, text: Column | str, anywhere: bool = True) -> Column:
+    """``value ILIKE '%text%'`` (or ``'text%'`` when ``anywhere`` is False).
+
+    A pattern built from a column is compiled to a regex for every row; when the text
+    holds no wildcard the same test is a plain lower-cased contains / starts-with, so the
+    regex is only built for texts that carry '%' or '_'.
+    """
+    pattern = F.concat(F.lit("%"), col(text), F.lit("%")) if anywhere else F.concat(col(text), F.lit("%"))
+    lv, lt = F.lower(col(value)), F.lower(col(text))
+    literal = F.contains(lv, lt) if anywhere else F.startswith(lv, lt)
+    return F.when(has_wildcard(text), ilike(value, pattern)).otherwise(literal)
+
+
 def contains_ci(haystack: Column | str, needle: Column | str) -> Column:
     """Literal case-insensitive containment (no wildcards)."""
     return F.contains(F.lower(col(haystack)), F.lower(col(needle)))

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.functions.text import ilike, is_absent, lookup_key, remove_quotes, strip_ws
+from ferrule.functions.text import ilike, ilike_around, is_absent, lookup_key, remove_quotes, strip_ws
 from ferrule.operators.matching import substring_matches
 from ferrule.operators.dictionary import bounded_broadcast, lookup, target_lists
 from ferrule.operators.ranking import clamp_limit, newest_key, top_k_per_group
@@ -125,10 +125,10 @@ def facet_predicate() -> Column:
     asked = {f: F.col(f"sig.{f}") != F.lit("") for f in SIG_FIELDS}
     type_ok = ~asked["type"] | F.when(
         F.col("type_targets").isNotNull(), F.array_contains("type_targets", F.col("valve_type"))
-    ).otherwise(ilike("valve_type", F.concat("t", F.lit("%"))))
+    ).otherwise(ilike_around("valve_type", "t", anywhere=False))
     size_ok = (
         ~asked["size"]
-        | ilike("size_nominal", F.concat(F.lit("%"), "s", F.lit("%")))
+        | ilike_around("size_nominal", "s")
         | F.array_contains("size_exact", F.col("size_nominal"))
     )
     mat_ok = ~asked["material"] | F.array_contains("mat_values", F.col("body_material"))
