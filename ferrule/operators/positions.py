@@ -1,8 +1,11 @@
 """Global 1-based positions without a single-task window.
 
 A window without PARTITION BY moves every row into one task. Here the rows are range
-sorted across partitions instead; each partition numbers its own rows and adds the row
-count of the partitions before it (a table with one row per partition).
+sorted across partitions instead. After the sort, ``monotonically_increasing_id`` holds
+the partition index in its upper bits and the row's place within the partition in its
+lower 33 bits, so each row's position is its place plus the row count of the partitions
+before it (a table with one row per partition, broadcast). The sort is the only
+shuffle; a task that is run again re-reads the same sorted partition, so the ids repeat.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order`` (which must be a total order)."""
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    numbered = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -24,8 +27,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     )
     return (
         numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("int"))
-        .drop("_part", "_local", "_offset")
+        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local") + 1).cast("int"))
+        .drop("_mid", "_part", "_local", "_offset")
     )
 
 

@@ -39,7 +39,7 @@ def latest_received(changes: DataFrame) -> Column:
 
 def merge_job_results(changes: DataFrame, as_of: Column) -> DataFrame:
     """(job_id, position, row_index, seq, payload, matched) of every live job's list."""
-    ch = changes.dropDuplicates(["seq"])
+    ch = changes.distinct()  # rows sharing a seq are one change, delivered again
     last = ch.groupBy("job_id").agg(
         F.max_by(F.struct("received_at", "ttl_s"), "seq").alias("last"),
         F.max(F.when(F.col("op").isin("put_all", "clear"), F.col("seq"))).alias("reset_seq"),

@@ -92,9 +92,7 @@ def expand(sigs: DataFrame, synonyms: DataFrame) -> DataFrame:
     asked = {f: F.col(f"sig.{f}") != F.lit("") for f in SIG_FIELDS}
     s = s.withColumn(
         "driver",
-        F.when(asked["type"], "type")
-        .when(asked["material"], "material")
-        .when(asked["connection"], "connection")
+        F.when(asked["type"] | asked["material"] | asked["connection"], "exact")
         .when(asked["size"], "size")
         .when(asked["pressure"], "pressure")
         .otherwise("none"),
@@ -183,19 +181,47 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     def keys(driver: str, frame: DataFrame, value: Column) -> DataFrame:
         return frame.select(*pair_cols, F.lit(driver).alias("driver"), value.alias("value"))
 
-    # Driver value sets: (sig, expansions..., driver, value), equi-joined below with the
-    # catalogue in long form (driver facet, value) in a single join.
-    by_type = e.where(F.col("driver") == "type")
-    type_prefix = _prefix_values(by_type.where(F.col("type_targets").isNull()), _distinct_values(cat, "valve_type"))
+    # Signatures asking for a type, material or connection: one equi-join on the
+    # composite key of all three facets, each an explicit value list (dictionary targets,
+    # or the catalogue types that start with the typed text). A pair is produced only
+    # when every one of these facets already agrees.
+    by_exact = e.where(F.col("driver") == "exact")
+    asked = {f: F.col(f"sig.{f}") != F.lit("") for f in SIG_FIELDS}
+    type_prefix = _prefix_values(by_exact.where(asked["type"] & F.col("type_targets").isNull()), _distinct_values(cat, "valve_type"))
+    type_values = (
+        by_exact.where(asked["type"] & F.col("type_targets").isNotNull()).select("sig", F.explode(F.array_distinct("type_targets")).alias("tv"))
+        .unionByName(type_prefix.select("sig", F.col("value").alias("tv")))
+        .unionByName(by_exact.where(~asked["type"]).select("sig", F.lit("").alias("tv")))
+    )
+    bits = {"type": 1, "material": 2, "connection": 4}
+    mask = sum((F.when(asked[f], F.lit(b)).otherwise(F.lit(0)) for f, b in bits.items()), F.lit(0))
+    sig_keys = (
+        by_exact.select(*pair_cols, mask.alias("mask"))
+        .join(type_values, "sig")
+        .withColumn("mv", F.explode(F.when(asked["material"], F.array_distinct("mat_values")).otherwise(F.array(F.lit("")))))
+        .withColumn("cv", F.explode(F.when(asked["connection"], F.array_distinct("conn_values")).otherwise(F.array(F.lit("")))))
+    )
+    # Catalogue rows expanded by the masks in use: every possible mask is generated in
+    # the scan stage and kept through a broadcast join with the (at most 7) masks used.
+    used = F.broadcast(sig_keys.select("mask").distinct())
+    on = {f: F.col("mask").bitwiseAND(F.lit(b)) != 0 for f, b in bits.items()}
+    cat_keys = (
+        cat.select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("mask"))
+        .join(used, "mask")
+        .withColumn("tv", F.when(on["type"], F.col("valve_type")).otherwise(F.lit("")))
+        .withColumn("mv", F.when(on["material"], F.col("body_material")).otherwise(F.lit("")))
+        .withColumn("cv", F.explode(F.when(on["connection"], F.array_distinct(F.array("inlet", "outlet"))).otherwise(F.array(F.lit("")))))
+        .where(F.col("tv").isNotNull() & F.col("mv").isNotNull() & F.col("cv").isNotNull())
+    )
+    exact_pairs = sig_keys.join(cat_keys, ["mask", "tv", "mv", "cv"]).drop("mask", "tv", "mv", "cv")
+
+    # Size-only and pressure-only signatures: (sig, expansions..., driver, value),
+    # equi-joined below with the catalogue in long form (driver facet, value).
     by_size = e.where(F.col("driver") == "size")
     size_sub = substring_matches(by_size, "sig", "s", _distinct_values(cat, "size_nominal"))
     key_sets = [
-        keys("type", by_type.where(F.col("type_targets").isNotNull()), F.explode("type_targets")),
-        keys("type", type_prefix.join(by_type, "sig"), F.col("value")),
         keys("size", by_size, F.explode("size_exact")),
         keys("size", size_sub.join(by_size, "sig"), F.col("value")),
-        keys("material", e.where(F.col("driver") == "material"), F.explode(F.array_distinct("mat_values"))),
-        keys("connection", e.where(F.col("driver") == "connection"), F.explode(F.array_distinct("conn_values"))),
         keys("pressure", e.where(F.col("driver") == "pressure"), F.col("sig.pressure")),
     ]
     all_keys = key_sets[0]
@@ -205,17 +231,13 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
 
     facet_values = F.explode(
         F.array(
-            F.struct(F.lit("type").alias("driver"), F.col("valve_type").alias("value")),
             F.struct(F.lit("size").alias("driver"), F.col("size_nominal").alias("value")),
-            F.struct(F.lit("material").alias("driver"), F.col("body_material").alias("value")),
-            F.struct(F.lit("connection").alias("driver"), F.col("inlet").alias("value")),
-            F.struct(F.lit("connection").alias("driver"), F.when(~F.col("outlet").eqNullSafe(F.col("inlet")), F.col("outlet")).alias("value")),
             F.struct(F.lit("pressure").alias("driver"), F.col("pressure_class").alias("value")),
         )
     )
     cat_long = cat.select("*", facet_values.alias("fv")).select("*", "fv.driver", "fv.value").drop("fv")
     cat_long = cat_long.where(F.col("value").isNotNull())
-    pairs = all_keys.join(cat_long, ["driver", "value"])
+    pairs = all_keys.join(cat_long, ["driver", "value"]).drop("driver", "value").unionByName(exact_pairs)
     press_sigs = e.where(F.col("driver") == "pressure").select("sig")
     # (signature, spec sheet) groups with their newest product; read three times below.
     grouped = pairs.where(facet_predicate()).groupBy("sig", "gk").agg(F.max(best).alias("best")).persist()

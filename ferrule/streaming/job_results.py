@@ -15,7 +15,7 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     """Only the changes that can still matter: per job the last reset and what follows
     it, the newest keyed put per row index, every un-keyed put, and the job's latest
     change (which decides its expiry). A repeated seq counts once."""
-    ch = changes.dropDuplicates(["seq"])
+    ch = changes.distinct()  # rows sharing a seq are one change, delivered again
     per_job = ch.groupBy("job_id").agg(
         F.max(F.when(F.col("op").isin("put_all", "clear"), F.col("seq"))).alias("reset_seq"), F.max("seq").alias("last_seq")
     )
