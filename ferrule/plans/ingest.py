@@ -16,7 +16,7 @@ from ferrule.plans import catalog as cat
 from ferrule.plans import pages as pg
 from ferrule.plans.profile import spec_record_normalise
 from ferrule.sources.tables import load
-from ferrule.storage import table_root, write_version
+from ferrule.storage import materialize, table_root, write_version
 
 RECORD_FIELDS = ("valve_type", "nominal_size", "body_material", "max_pressure", "max_temperature", "connection", "standards")
 
@@ -28,7 +28,7 @@ def fetched_product_pages(pages: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """(page_id, url, fetched_at, record fields..., sheet_url, price block, pairs)."""
     fetched = fetched_product_pages(pages)
-    elements = pg.page_elements(fetched).persist()
+    elements = materialize(pg.page_elements(fetched), pages.sparkSession, "page_elements")
     pairs = pg.spec_pairs(elements, pg.spec_sections(elements))
     raw = pairs.groupBy("page_id").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("raw_specs"), F.count("*").alias("pairs"))
     records = spec_record_normalise(raw, key="page_id").withColumnRenamed("id", "page_id")
@@ -86,7 +86,7 @@ def outcomes(records: DataFrame) -> DataFrame:
 
 def ingest(spark: SparkSession, pages: DataFrame, catalog: DataFrame, as_of=None) -> DataFrame:
     """Merge good pages into a new catalogue version, quarantine the rest; per-page outcomes."""
-    records = page_records(pages).persist()
+    records = materialize(page_records(pages), spark, "page_records")
     stamp = F.lit(as_of) if as_of is not None else F.lit(pages.agg(F.max("fetched_at")).first()[0])
     docs = as_documents(records)
     write_version(cat.merge(catalog, docs, stamp), spark, "catalog")

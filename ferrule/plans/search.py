@@ -171,9 +171,9 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     MAX_RESULTS spec-sheet groups of each signature, ``counts`` (sig, groups) the number
     of groups it matches (signatures matching nothing have no row).
     """
-    # The expansion is small (one row per distinct signature) and read by every branch
-    # below, so it is computed once.
-    e = expand(sigs, synonyms).persist()
+    # The expansion has one row per distinct signature; the branches below that read it
+    # share its shuffles through exchange reuse.
+    e = expand(sigs, synonyms)
     cat = slim_catalog(catalog)
     best = newest_key("extracted_at", "id")
     pair_cols = [F.col("sig")] + [F.col(c) for c in ("t", "type_targets", "s", "size_exact", "mat_values", "conn_values")]
@@ -239,8 +239,9 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     cat_long = cat_long.where(F.col("value").isNotNull())
     pairs = all_keys.join(cat_long, ["driver", "value"]).drop("driver", "value").unionByName(exact_pairs)
     press_sigs = e.where(F.col("driver") == "pressure").select("sig")
-    # (signature, spec sheet) groups with their newest product; read three times below.
-    grouped = pairs.where(facet_predicate()).groupBy("sig", "gk").agg(F.max(best).alias("best")).persist()
+    # (signature, spec sheet) groups with their newest product; the readers below share
+    # one partial aggregation and shuffle (identical exchanges are reused).
+    grouped = pairs.where(facet_predicate()).groupBy("sig", "gk").agg(F.max(best).alias("best"))
 
     # NULL pressure classes pass every pressure test: keep only the newest groups of
     # those rows (enough for any result), and count them once.

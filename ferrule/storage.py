@@ -53,6 +53,13 @@ def write_version(df: DataFrame, spark: SparkSession, name: str, fmt: str = "par
     return path
 
 
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` as a new version of ``name`` and read it back: an intermediate that
+    several steps read is computed once, held on shared storage rather than in executor
+    memory, and its lineage is cut, so a lost executor does not recompute it."""
+    return spark.read.parquet(write_version(df, spark, name))
+
+
 def latest_version(spark: SparkSession, name: str) -> str | None:
     found = versions(spark, table_root(spark, name))
     return found[-1] if found else None

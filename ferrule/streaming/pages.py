@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ferrule.plans import catalog as cat
 from ferrule.plans import ingest
 from ferrule.plans.crawl import url_states
-from ferrule.storage import table_root
+from ferrule.storage import materialize, table_root
 from ferrule.streaming.common import checkpoint_path, file_stream, previous_version, run_to_end, state_name, write_batch_version
 
 LEDGER_SCHEMA = "url string, status string, attempt int, recorded_at timestamp, error string"
@@ -43,7 +43,7 @@ def ingest_stream(
         states = url_states(history)
         blocked = states.where(F.col("done") | (F.lit(not retry_failed) & F.col("failed"))).select("url")
         todo = ingest.fetched_product_pages(batch).join(blocked, "url", "left_anti")
-        records = ingest.page_records(todo).persist()
+        records = materialize(ingest.page_records(todo), spark, "page_stream_records")
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         prev = previous_version(spark, cat_name, batch_id)
         current = spark.read.parquet(prev) if prev else base_catalog
@@ -58,7 +58,6 @@ def ingest_stream(
             F.when(F.col("outcome") != "merged", F.col("outcome")).alias("error"),
         )
         rows.write.mode("overwrite").parquet(f"{ledger_root}/batch={batch_id:012d}")
-        records.unpersist()
 
     stream = file_stream(spark, source, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path(spark, "page_stream", source)))

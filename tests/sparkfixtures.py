@@ -21,7 +21,11 @@ def spark():
     builder = SparkSession.builder.master("local[4]").appName("ferrule-tests")
     for key, value in DEFAULTS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", "8").config("spark.checkpoint.dir", f"{work}/checkpoints")
+    builder = (
+        builder.config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", f"{work}/checkpoints")
+    )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
