@@ -30,6 +30,7 @@ from ferrule.operators.matching import substring_matches
 from ferrule.operators.dictionary import bounded_broadcast, lookup, target_lists
 from ferrule.operators.ranking import clamp_limit, newest_key, top_k_per_group
 from ferrule.sources.tables import load
+from ferrule.storage import materialize
 
 DEFAULT_RESULTS = 100
 MAX_RESULTS = 1000
@@ -164,16 +165,17 @@ def _distinct_values(cat: DataFrame, column: str) -> DataFrame:
     return cat.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
 
 
-def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms: DataFrame):
+def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms: DataFrame, with_counts: bool = True):
     """Evaluate distinct signatures against the catalogue.
 
     Returns ``(ranked, counts)``: ``ranked`` holds (sig, id, rank) for the newest
     MAX_RESULTS spec-sheet groups of each signature, ``counts`` (sig, groups) the number
-    of groups it matches (signatures matching nothing have no row).
+    of groups it matches (signatures matching nothing have no row). With ``with_counts``
+    the matched groups, read by both, are written once to shared storage.
     """
-    # The expansion has one row per distinct signature; the branches below that read it
-    # share its shuffles through exchange reuse.
-    e = expand(sigs, synonyms)
+    # The expansion has one row per distinct signature and is read by every branch
+    # below, so it is written once.
+    e = materialize(expand(sigs, synonyms), spark, "search_signatures")
     cat = slim_catalog(catalog)
     best = newest_key("extracted_at", "id")
     pair_cols = [F.col("sig")] + [F.col(c) for c in ("t", "type_targets", "s", "size_exact", "mat_values", "conn_values")]
@@ -239,9 +241,10 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     cat_long = cat_long.where(F.col("value").isNotNull())
     pairs = all_keys.join(cat_long, ["driver", "value"]).drop("driver", "value").unionByName(exact_pairs)
     press_sigs = e.where(F.col("driver") == "pressure").select("sig")
-    # (signature, spec sheet) groups with their newest product; the readers below share
-    # one partial aggregation and shuffle (identical exchanges are reused).
+    # (signature, spec sheet) groups with their newest product.
     grouped = pairs.where(facet_predicate()).groupBy("sig", "gk").agg(F.max(best).alias("best"))
+    if with_counts:
+        grouped = materialize(grouped, spark, "search_groups")
 
     # NULL pressure classes pass every pressure test: keep only the newest groups of
     # those rows (enough for any result), and count them once.
@@ -305,7 +308,7 @@ def _all_stage_sigs(staged: DataFrame, stages=("sig0", "sig1", "sig2")) -> DataF
 def faceted_search(spark: SparkSession, requests: DataFrame, catalog: DataFrame, synonyms: DataFrame) -> DataFrame:
     """(request_id, id, rank): every facet applied, top k per request."""
     staged = _staged_requests(requests)
-    ranked, _ = evaluate(spark, _all_stage_sigs(staged, ("sig0",)), catalog, synonyms)
+    ranked, _ = evaluate(spark, _all_stage_sigs(staged, ("sig0",)), catalog, synonyms, with_counts=False)
     return (
         staged.join(ranked, staged.sig0 == ranked.sig)
         .where(F.col("rank") <= F.col("k"))
