@@ -6,10 +6,12 @@ A batch of requests is answered in one plan:
    when absent). Many requests share one signature, and every relaxation stage is just
    another signature, so all stages of all requests are evaluated together.
 2. Each signature is expanded once through the synonym dictionary (broadcast join).
-3. Candidate pairs come from one equi-join per signature on its most selective facet
-   (the *driver*). Prefix and substring facets are resolved on the distinct values of
-   the catalogue column first, through prefix and substring keys, so no facet needs a
-   nested-loop join. The remaining facets are residual predicates on each pair.
+3. Candidate pairs come from equi-joins only. A signature that asks for a type,
+   material or connection joins the catalogue once on the composite key of all three
+   (each an explicit value list: dictionary targets, or the catalogue types that start
+   with the typed text, resolved on the distinct values through prefix keys); size-only
+   and pressure-only signatures join on that facet (substring keys for sizes). No facet
+   needs a nested-loop join, and every facet is re-checked on each pair.
 4. Pairs are reduced to one product per spec sheet with an aggregate (partial
    aggregation before the shuffle), ranked newest first and cut at the largest allowed
    result count with a literal bound, which the optimizer turns into a per-partition
