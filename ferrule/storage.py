@@ -4,22 +4,31 @@ A table is a folder of versions. A new version is written to a fresh sub-folder;
 writes ``_SUCCESS`` only when the write job commits, so a reader that takes the newest
 version holding ``_SUCCESS`` never sees a partial write, and no path is ever
 overwritten while it may be read. The work folder is ``spark.checkpoint.dir``, which a
-cluster points at shared storage.
+cluster points at shared storage; only a session on one machine may leave it unset.
 """
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+@functools.cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="ferrule-")
+
+
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for versioned tables and checkpoints")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local["):
+        return _own_folder()
+    raise RuntimeError("spark.checkpoint.dir must name a shared folder for versioned tables and checkpoints")
 
 
 def table_root(spark: SparkSession, name: str) -> str:
@@ -54,10 +63,28 @@ def write_version(df: DataFrame, spark: SparkSession, name: str, fmt: str = "par
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as a new version of ``name`` and read it back: an intermediate that
-    several steps read is computed once, held on shared storage rather than in executor
-    memory, and its lineage is cut, so a lost executor does not recompute it."""
-    return spark.read.parquet(write_version(df, spark, name))
+    """Write ``df`` below the work folder and read it back: an intermediate that several
+    steps read is computed once, held on shared storage rather than in executor memory,
+    and its lineage is cut, so a lost executor does not recompute it. The files go when
+    the session's JVM ends, or earlier through ``discard``."""
+    path = f"{work_root(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    fs, jpath = _fs(spark, path)
+    fs.deleteOnExit(jpath)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[id(table)] = (table, path)
+    return table
+
+
+_written: dict[int, tuple[DataFrame, str]] = {}
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete intermediates made by ``materialize`` in this process, once nothing reads them any more."""
+    for table in tables:
+        _, path = _written.pop(id(table))
+        fs, jpath = _fs(table.sparkSession, path)
+        fs.delete(jpath, True)
 
 
 def latest_version(spark: SparkSession, name: str) -> str | None:
