@@ -26,6 +26,7 @@ SAME = 0.8
 #: Seeds of the benchmark are looked up in blocks of this many (16 MB in every task).
 BLOCK = 2_000_000
 
+_FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -37,16 +38,15 @@ def normalised(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, word number and hash of every seed that lies inside one text."""
+    of = np.repeat(np.arange(len(first) - 1), np.diff(first))
     out = []
     for number, mask in enumerate(MASKS):
-        at = np.arange(len(hashes) - len(mask) + 1) if len(hashes) >= len(mask) else np.empty(0, np.int64)
-        of = np.searchsorted(first, at, "right") - 1
-        inside = at + len(mask) <= first[of + 1]
-        at, of = at[inside], of[inside]
-        value = np.full(len(at), number + 1, np.uint64)
+        n = max(0, len(hashes) - len(mask) + 1)
+        value = np.full(n, number + 1, np.uint64)
         for j in (j for j, c in enumerate(mask) if c == "1"):
-            value = arrays.mix(value * np.uint64(31) + hashes[at + j])
-        out.append((of, at - first[of], value))
+            value += hashes[j : j + n] * _FACTORS[j]
+        at = np.flatnonzero(of[:n] == of[len(mask) - 1 :][:n])
+        out.append((of[at], at - first[of[at]], arrays.mix(value[at])))
     return tuple(map(np.concatenate, zip(*out, strict=True)))
 
 

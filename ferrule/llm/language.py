@@ -21,8 +21,8 @@ from ferrule.sources.tables import load
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-FILTERS = 10
-EMBEDDING = 8
+FILTERS = 8
+EMBEDDING = 6
 #: Learn from about so many labelled texts, and from at most four windows of each.
 SAMPLE = 2000
 WINDOWS_EACH = 4
@@ -30,10 +30,11 @@ UNKNOWN = "und"
 
 
 class Network(NamedTuple):
-    """``tables[w][j]`` holds what byte value b adds to the filters of width w at place j."""
+    """A vector for each byte value, filters over consecutive vectors, and the softmax layer."""
 
     languages: list[str]
-    tables: list[np.ndarray]
+    embedding: np.ndarray
+    filters: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     base: np.ndarray
@@ -51,14 +52,16 @@ def windows(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pooled(network: Network, x: np.ndarray) -> np.ndarray:
-    out = []
-    for table in network.tables:
-        width = len(table)
-        seen = table[0][x[:, : WINDOW - width + 1]]
-        for j in range(1, width):
-            seen += table[j][x[:, j : WINDOW - width + 1 + j]]
-        out.append(seen.max(axis=1))
-    return np.maximum(np.concatenate(out, axis=1) + network.bias, 0)
+    """The strongest response of every filter in each window. All filters are applied at once, as
+    if they were as wide as the widest."""
+    width = max(WIDTHS)
+    padded = np.zeros((len(x), WINDOW + width - 1), np.uint8)
+    padded[:, :WINDOW] = x
+    vectors = [part[padded] for part in network.embedding.T]
+    spans = np.stack([part[:, j : j + WINDOW] for j in range(width) for part in vectors])
+    seen = (network.filters.T @ spans.reshape(width * EMBEDDING, -1)).reshape(-1, len(x), WINDOW)
+    best = [seen[k * FILTERS : (k + 1) * FILTERS, :, : WINDOW - w + 1].max(axis=2).T for k, w in enumerate(WIDTHS)]
+    return np.maximum(np.concatenate(best, axis=1) + network.bias, 0)
 
 
 def log_softmax(z: np.ndarray) -> np.ndarray:
@@ -106,8 +109,10 @@ def train(x: np.ndarray, y: np.ndarray, languages: list[str], epochs: int = 8, b
                 m += 0.1 * (b - m)
                 s += 0.001 * (b * b - s)
                 a -= rate * (m / (1 - 0.9**t)) / (np.sqrt(s / (1 - 0.999**t)) + 1e-8)
-    tables = [np.stack([p[0] @ p[1 + k][j * EMBEDDING : (j + 1) * EMBEDDING] for j in range(w)]) for k, w in enumerate(WIDTHS)]
-    return Network(languages, tables, *p[-3:])
+    filters = np.zeros((max(WIDTHS) * EMBEDDING, total), np.float32)
+    for k, w in enumerate(WIDTHS):
+        filters[: w * EMBEDDING, k * FILTERS : (k + 1) * FILTERS] = p[1 + k]
+    return Network(languages, p[0], filters, *p[-3:])
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
@@ -129,7 +134,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
     rows.sort()
     languages = sorted({r["lang"] for r in rows})
     if not languages:
-        return Network([UNKNOWN], [np.zeros((w, 256, FILTERS), np.float32) for w in WIDTHS], np.zeros(1, np.float32), np.zeros((FILTERS * len(WIDTHS), 1), np.float32), np.zeros(1, np.float32))
+        total = FILTERS * len(WIDTHS)
+        return Network([UNKNOWN], *(np.zeros(shape, np.float32) for shape in ((256, EMBEDDING), (max(WIDTHS) * EMBEDDING, total), total, (total, 1), 1)))
     x = np.frombuffer(b"".join(r["window"] for r in rows), np.uint8).reshape(-1, WINDOW)
     return train(x, np.array([languages.index(r["lang"]) for r in rows]), languages)
 
@@ -145,8 +151,8 @@ def predict(docs: DataFrame, network: Network) -> DataFrame:
     def find(batch: pa.RecordBatch, texts: arrays.Texts) -> dict:
         votes = np.zeros((len(batch), len(network.languages)))
         x, of = windows(texts)
-        for at in range(0, len(x), 512):
-            np.add.at(votes, of[at : at + 512], log_softmax(pooled(network, x[at : at + 512]) @ network.weights + network.base))
+        for at in range(0, len(x), 64):
+            np.add.at(votes, of[at : at + 64], log_softmax(pooled(network, x[at : at + 64]) @ network.weights + network.base))
         running = np.concatenate(([0], np.cumsum(letters[texts.data])))[texts.offsets]
         spoken = np.diff(running) > 0
         for i in np.flatnonzero(~spoken & (np.diff(texts.offsets) > 0)):

@@ -46,29 +46,30 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres: int = 1) -> DataFrame:
     """Components (node, component) of the items that ``confirm`` links.
 
     ``members`` (bucket, node) lists the buckets, without repeats; ``confirm`` gets candidate pairs (a, b)
-    with a < b, each once, and returns those that are similar enough. Items without a
-    link are not in the result.
+    with a < b, each once, and returns those that are similar enough. More than one of the ``centres``
+    per bucket costs more pairs and saves rounds. Items without a link are not in the result.
     """
     spark = members.sparkSession
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = storage.materialize(members.join(shared, "bucket"), spark, "members")
     pairs = lambda rows: rows.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).where("a <> b").distinct()
-    centres = members.groupBy("bucket").agg(F.min("node").alias("centre"))
-    tested = storage.materialize(pairs(members.join(centres, "bucket")), spark, "pairs")
+    some = [F.min("node"), *(F.min_by("node", F.xxhash64("node", F.lit(-i))) for i in range(1, centres))]
+    chosen = members.groupBy("bucket").agg(F.array(*some).alias("centres")).select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
+    tested = storage.materialize(pairs(members.join(chosen, "bucket")), spark, "pairs")
     links = storage.materialize(confirm(tested), spark, "links")
     turn, found = 0, links.count()
     while found:
         groups = components(links)
         placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
         chance = F.xxhash64("component", F.lit(turn))
-        centres = placed.groupBy("bucket").agg(
+        chosen = placed.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.struct(chance, F.xxhash64("node", F.lit(turn)))).alias("c")
         ).where("low <> high").select("bucket", F.col("c.node").alias("centre"), F.col("c.component").alias("own"))
-        new = pairs(placed.join(centres, "bucket").where("component <> own")).join(tested, ["a", "b"], "left_anti")
+        new = pairs(placed.join(chosen, "bucket").where("component <> own")).join(tested, ["a", "b"], "left_anti")
         new = storage.materialize(new, spark, "pairs")
         more = storage.materialize(confirm(new), spark, "links")
         found = more.count()

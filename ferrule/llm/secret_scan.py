@@ -24,10 +24,12 @@ from ferrule.llm.grammar import Automaton, symbols
 from ferrule.sources.tables import load
 
 KINDS = ("assign", "access", "hex")
-ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", re.IGNORECASE | re.ASCII)
-VALUE = re.compile(r"[A-Za-z0-9+/_.=-]+")
+KEYS = ("password", "passwd", "secret", "token", "api_key", "apikey")
+SEPARATOR = re.compile("[:=]")
+VALUE = re.compile(r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Access keys and hexadecimal strings lie inside such a run.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 
 #: Learn each kind's format from about so many of its credentials.
@@ -43,23 +45,39 @@ class Span(NamedTuple):
     value: str
 
 
-def known_spans(text: str) -> list[Span]:
-    """Credentials in a known notation, by start and then kind. Matches of one kind don't
-    overlap; one that turns out too short still uses up its characters."""
-    out, at = [], 0
-    while m := ASSIGN.search(text, at):
-        value = VALUE.match(text, m.end())
-        if not value:
-            at = m.start() + 1
-            continue
-        at = value.end()
-        if len(value[0]) >= 6:
-            out.append(Span(m.start(), at, 0, value[0]))
-    out += [Span(*m.span(), 1, m[0]) for m in ACCESS.finditer(text)]
-    out += [Span(*m.span(), 2, m[0]) for m in HEX.finditer(text)]
+def _key_before(text: str, at: int, least: int) -> int:
+    """Where the key starts whose separator lies at ``at``, or -1. Between them may be a quote and then spaces."""
+    while at > least and text[at - 1] == " ":
+        at -= 1
+    if at > least and text[at - 1] in "\"'":
+        at -= 1
+    before = text[max(least, at - 8) : at]
+    before = "".join(c if c.isascii() else " " for c in before).lower()
+    return next((at - len(key) for key in KEYS if before.endswith(key)), -1)
+
+
+def known_spans(text: str, runs: list[re.Match]) -> list[Span]:
+    """Credentials in a known notation, by start and then kind; ``runs`` are the matches of
+    CANDIDATE. Matches of one kind don't overlap; an assigned value that is too short still uses up its characters."""
+    out, free = [], 0
+    for separator in SEPARATOR.finditer(text):
+        if separator.start() >= free and (start := _key_before(text, separator.start(), free)) >= 0 and (value := VALUE.match(text, separator.end())):
+            free = value.end()
+            if len(value[1]) >= 6:
+                out.append(Span(start, free, 0, value[1]))
+    for run in runs:
+        for kind, notation in ((1, ACCESS), (2, HEX)):
+            out += [Span(*m.span(), kind, m[0]) for m in notation.finditer(text, *run.span())]
     return sorted(out)
 
 
+def candidates(text: str) -> tuple[list[Span], list[re.Match]]:
+    """The known credentials of a text, and its other long strings."""
+    runs = list(CANDIDATE.finditer(text))
+    spans = known_spans(text, runs)
+    return spans, [m for m in runs if not any(s.start < m.end() and m.start() < s.end for s in spans)] if spans else runs
+
+
 class Format(NamedTuple):
     kind: str
     automaton: Automaton
@@ -89,9 +107,9 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Formats:
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                spans = known_spans(text or "")
+                spans, others = candidates(text or "")
                 rows += [(KINDS[s.kind], s.value) for s in spans if len(s.value) <= 4096]
-                rows += [("plain", m[0]) for m in CANDIDATE.finditer(text or "") if m.end() - m.start() <= 4096 and not any(s.start < m.end() and m.start() < s.end for s in spans)]
+                rows += [("plain", m[0]) for m in others if m.end() - m.start() <= 4096]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], names=["kind", "value"])
 
     found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "kind string, value string")
@@ -118,12 +136,9 @@ def scan(docs: DataFrame, formats: Formats) -> DataFrame:
         for batch, _ in arrays.slices(batches, "text"):
             out = []
             for text in batch.column("text").to_pylist():
-                text = text or ""
-                spans = known_spans(text)
+                spans, others = candidates(text or "")
                 rows = [(s.start, s.end, KINDS[s.kind], True, s.value) for s in spans]
-                for m in CANDIDATE.finditer(text):
-                    if not any(s.start < m.end() and m.start() < s.end for s in spans) and (kind := formats.kind(m[0])):
-                        rows.append((*m.span(), kind, False, m[0]))
+                rows += [(*m.span(), kind, False, m[0]) for m in others if (kind := formats.kind(m[0]))]
                 out.append([dict(zip(("start", "end", "kind", "known", "value"), r, strict=True)) for r in sorted(rows, key=lambda r: (r[0], KINDS.index(r[2])))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, FOUND)], names=["doc_id", "found"])
 
