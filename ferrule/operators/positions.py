@@ -4,8 +4,9 @@ A window without PARTITION BY moves every row into one task. Here the rows are r
 sorted across partitions instead. After the sort, ``monotonically_increasing_id`` holds
 the partition index in its upper bits and the row's place within the partition in its
 lower 33 bits, so each row's position is its place plus the row count of the partitions
-before it (a table with one row per partition, broadcast). The sort is the only
-shuffle; a task that is run again re-reads the same sorted partition, so the ids repeat.
+before it (a table with one row per partition). Sizes and rows must come from one and the
+same sort: planned twice, its partition bounds can differ. The numbered rows are therefore
+written once and both read from there.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferrule.storage import materialize
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order`` (which must be a total order)."""
-    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    numbered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), df.sparkSession, "positions")
     numbered = numbered.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
@@ -26,8 +29,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
     return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local") + 1).cast("int"))
+        numbered.join(offsets, "_part")
+        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + F.col("_local") + 1))
         .drop("_mid", "_part", "_local", "_offset")
     )
 
@@ -37,4 +40,4 @@ def position_within(df: DataFrame, group: str, order: Sequence[Column], name: st
     (group, *order) minus the position of the group's first row."""
     ranked = global_position(df, [F.col(group).asc(), *order], "_g")
     first = ranked.groupBy(group).agg(F.min("_g").alias("_first"))
-    return ranked.join(first, group).withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int")).drop("_g", "_first")
+    return ranked.join(first, group).withColumn(name, (F.col("_g") - F.col("_first") + 1)).drop("_g", "_first")
