@@ -5,7 +5,7 @@ square of its size, so each item is compared with its bucket's centre only: edge
 stars, and their number stays below the number of bucket entries. Links that hold join
 items into components. A star can miss a link between two items that are both unlike the
 centre; further rounds therefore choose new centres in every bucket that still holds more
-than one component, until a round brings no new link.
+than one component, until a round brings no new link or ROUNDS are over.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from ferrule import storage
 
 
+ROUNDS = 3
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), the smallest node reachable.
 
@@ -46,7 +49,7 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres: int = 1) -> DataFrame:
+def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres: int = 1, rounds: int = ROUNDS) -> DataFrame:
     """Components (node, component) of the items that ``confirm`` links.
 
     ``members`` (bucket, node) lists the buckets, without repeats; ``confirm`` gets candidate pairs (a, b)
@@ -64,6 +67,8 @@ def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres:
     turn, found = 0, links.count()
     while found:
         groups = components(links)
+        if turn == rounds:
+            break
         placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
         chance = F.xxhash64("component", F.lit(turn))
         chosen = placed.groupBy("bucket").agg(
@@ -74,4 +79,4 @@ def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres:
         more = storage.materialize(confirm(new), spark, "links")
         found = more.count()
         tested, links, turn = tested.unionByName(new), links.unionByName(more), turn + 1
-    return groups if turn else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return groups if turn or found else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
