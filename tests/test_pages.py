@@ -4,6 +4,7 @@ from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrule.operators.shred import shred_html
 from ferrule.plans import pages
@@ -175,3 +176,19 @@ def test_page_ingest_merges_specs(spark, sf01):
     have = {r.source_url for r in catalog.where(catalog.source_url.isin(list(urls))).select("source_url").collect()}
     assert have == urls
     assert catalog.count() == catalog.select("source_url").distinct().count()
+
+
+def test_links_resolve_against_the_page(spark):
+    page = "https://shop.example/a/b/c/page.html?x=1"
+    expected = {
+        "HTTPS://cdn.example/x.pdf": "HTTPS://cdn.example/x.pdf", "/s.pdf": "https://shop.example/s.pdf", "//cdn.example/s.pdf": "https://cdn.example/s.pdf",
+        "s.pdf": "https://shop.example/a/b/c/s.pdf", "../../s.pdf": "https://shop.example/a/s.pdf", "../../../../../../d/./s.pdf": "https://shop.example/d/s.pdf",
+    }
+    rows = spark.createDataFrame([(h, page) for h in expected], "href string, page string")
+    assert {r["href"]: r["u"] for r in rows.select("href", pages.absolute_url(F.col("href"), F.col("page")).alias("u")).collect()} == expected
+
+
+def test_advice_names_what_no_label_covers(spark, sf01):
+    rows = pages.q_extraction_advice(spark, sf01).collect()
+    assert all(("no label for size" in r["advice"]) for r in rows if not r["pairs"])
+    assert any("no label for size" not in r["advice"] for r in rows)
