@@ -29,11 +29,11 @@ def test_patterns_meet_the_demand():
     sizes, demand = np.array([3, 5, 7]), np.array([10.0, 20.0, 5.0])
     patterns, use = packing.plan_patterns(sizes, demand, 10, 1e-9)
     assert (patterns @ sizes <= 10).all() and np.allclose(patterns.T @ use, demand)
-    assert use.sum() == pytest.approx(15)  # ten pairs of fives; each seven goes with a three; five threes fill two
+    assert use.sum() == pytest.approx(50 / 3)  # ten pairs of fives, five sevens with a three each, and five threes by three
 
 
 def test_known_secrets_equal_the_plain_patterns(spark, odd):
-    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
     # Made-up credentials.
     texts = ["token:token:abcdefgh", 'API_KEY" = \'abc123=x', "secret == abcdef password=12345 passwd: 123456", "AKIA" + "A1" * 9, "toKen=abcdefgh", None]
     texts += [r["text"] for r in load(spark, odd, "documents").collect()]
