@@ -23,7 +23,7 @@ from ferrule.sources.tables import load
 DEGREE = 40
 #: First neighbours are sought in blocks of about BLOCK vectors, each vector in OVERLAP of them.
 BLOCK = 2500
-OVERLAP = 5
+OVERLAP = 8
 DESCENTS = 1
 #: A query expands the best FRONT nodes it knows, HOPS times.
 FRONT = 64
