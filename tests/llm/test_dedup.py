@@ -72,3 +72,20 @@ def test_simhash_counts_bits_of_long_runs():
     first, size = np.array([0, 3, 135_000]), np.array([3, 134_997, 5_000])
     expected = [sum(1 << b for b in range(64) if 2 * int(((hashes[a : a + n] >> np.uint64(b)) & np.uint64(1)).sum()) > n) for a, n in zip(first, size, strict=True)]
     assert lines.simhash(hashes, first, size).tolist() == expected
+
+
+def test_close_agrees_with_the_plain_distance_table():
+    def distance(x, y):
+        row = list(range(len(y) + 1))
+        for i, c in enumerate(x, 1):
+            new = [i]
+            for j, d in enumerate(y, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (c != d)))
+            row = new
+        return row[-1]
+
+    words = ["", "a", "ab", "abba", "babab", "naïve", "naive line", "naive lime", "a nave line", "line naive", "aaaaaaaaaa", "aaaaabaaaa"]
+    for x in words:
+        for y in words:
+            for similarity in (0.5, 0.8, 0.9):
+                assert lines.close(x, y, similarity) == (distance(x, y) <= (1 - similarity) * max(len(x), len(y)) + 1e-9), (x, y)
