@@ -10,15 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dictionaries are dimension tables; above this many rows they are joined by shuffle.
-BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count; otherwise a normal join side."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def clean(synonyms: DataFrame) -> DataFrame:
     """Distinct (facet, term, ordinal) entries."""
@@ -36,10 +27,7 @@ def target_lists(synonyms: DataFrame) -> DataFrame:
 
 
 def lookup(df: DataFrame, key: Column, lists: DataFrame, facet: str, out: str) -> DataFrame:
-    """Left-join the target list of ``facet`` whose term equals ``key`` as column ``out``.
-
-    Pass ``lists`` through :func:`bounded_broadcast` so the join is a broadcast hash join.
-    """
+    """Left-join the target list of ``facet`` whose term equals ``key`` as column ``out``."""
     side = lists.where(F.col("facet") == facet).select(F.col("term").alias(f"_{out}_term"), F.col("targets").alias(out))
     return df.join(side, key == F.col(f"_{out}_term"), "left").drop(f"_{out}_term")
 

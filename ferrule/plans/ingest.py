@@ -21,20 +21,22 @@ from ferrule.storage import materialize, table_root, write_version
 RECORD_FIELDS = ("valve_type", "nominal_size", "body_material", "max_pressure", "max_temperature", "connection", "standards")
 
 
-def fetched_product_pages(pages: DataFrame) -> DataFrame:
-    return pages.where((F.col("http_status") == 200) & F.col("url").contains("/products/"))
+def product_pages(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("url").contains("/products/"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """(page_id, url, fetched_at, record fields..., sheet_url, price block, pairs)."""
-    fetched = fetched_product_pages(pages)
+    """(page_id, url, fetched_at, http_status, record fields..., sheet_url, price block, pairs)
+    of every product page; one whose fetch failed has nothing extracted."""
+    products = product_pages(pages)
+    fetched = products.where("http_status = 200")
     elements = materialize(pg.page_elements(fetched), pages.sparkSession, "page_elements")
     pairs = pg.spec_pairs(elements, pg.spec_sections(elements))
     raw = pairs.groupBy("page_id").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("key", "value")))).alias("raw_specs"), F.count("*").alias("pairs"))
     records = spec_record_normalise(raw, key="page_id").withColumnRenamed("id", "page_id")
     prices = pg.page_price_block(fetched)
     links = pg.spec_sheet_links(fetched)
-    base = fetched.select("page_id", "url", "fetched_at")
+    base = products.select("page_id", "url", "fetched_at", "http_status")
     return (
         base.join(raw, "page_id", "left")
         .join(records, "page_id", "left")
@@ -60,7 +62,7 @@ def as_documents(records: DataFrame) -> DataFrame:
     )
     return records.where(F.coalesce(has_spec, F.lit(False))).select(
         F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("file_name"),
-        F.col("page_id").cast("int").alias("doc_index"),
+        F.col("page_id").alias("doc_index"),
         F.col("url").alias("source_url"),
         F.col("sheet_url").alias("spec_sheet_url"),
         F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("extracted_at"),
@@ -71,11 +73,13 @@ def as_documents(records: DataFrame) -> DataFrame:
 
 
 def outcomes(records: DataFrame) -> DataFrame:
+    """One row per product page: merged, or why not."""
+    fetched = F.coalesce(F.col("http_status") == 200, F.lit(False))
     has_spec = F.coalesce(F.greatest(*[F.col(c).isNotNull() for c in RECORD_FIELDS]), F.lit(False))
     return records.select(
         "page_id",
         "url",
-        F.when(has_spec, "merged").when(F.col("pairs").isNull(), "no_spec_pairs").otherwise("empty_spec").alias("outcome"),
+        F.when(~fetched, "fetch_failed").when(has_spec, "merged").when(F.col("pairs").isNull(), "no_spec_pairs").otherwise("empty_spec").alias("outcome"),
         F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
         "valve_type",
         "nominal_size",

@@ -65,39 +65,20 @@ def column_profile(catalog: DataFrame, columns=FACET_COLUMNS) -> DataFrame:
     )
 
 
-# Estimates at or below this value are replaced by an exact count, so small counts are
-# exact; the HyperLogLog error at this size is far below the margin.
-EXACT_BELOW = 1000
-
-
-def approx_column_profile(catalog: DataFrame, columns=FACET_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog distinct estimates (one scan, no shuffle of values); columns whose
-    estimate is small get an exact count of their few distinct values instead."""
+def approx_column_profile(catalog: DataFrame, columns=FACET_COLUMNS, lg_k: int = 14) -> DataFrame:
+    """The column profile in one scan, without shuffling values: distinct values come from
+    HyperLogLog sketches with 2^``lg_k`` registers (14: about 0.8 % error). A sketch
+    lists its first few hundred values one by one, so small counts are exact."""
     stats = catalog.agg(
         F.count("*").alias("total_rows"),
-        *[F.approx_count_distinct(c, rsd).alias(f"a_{c}") for c in columns],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(lg_k))).alias(f"a_{c}") for c in columns],
         *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns],
-    ).first()
-    small = [c for c in columns if stats[f"a_{c}"] <= EXACT_BELOW]
-    exact = {}
-    if small:
-        counted = (
-            catalog.select(*small)
-            .unpivot([], small, "column_name", "value")
-            .where(F.col("value").isNotNull())
-            .distinct()
-            .groupBy("column_name")
-            .count()
-            .collect()
-        )
-        exact = {r["column_name"]: r["count"] for r in counted}
+    )
     rows = [
-        (c, int(exact.get(c, 0) if c in small else stats[f"a_{c}"]), int(stats["total_rows"]), int(stats[f"n_{c}"]))
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(f"a_{c}", F.lit(0)).alias("distinct_values"), "total_rows", F.col(f"n_{c}").alias("null_rows"))
         for c in columns
     ]
-    return catalog.sparkSession.createDataFrame(
-        rows, "column_name string, distinct_values bigint, total_rows bigint, null_rows bigint"
-    )
+    return stats.select(F.inline(F.array(*rows)))
 
 
 def connection_frequencies(catalog: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ferrule.functions.text import ilike, ilike_around, is_absent, lookup_key, remove_quotes, strip_ws
 from ferrule.operators.matching import substring_matches
-from ferrule.operators.dictionary import bounded_broadcast, lookup, target_lists
+from ferrule.operators.dictionary import lookup, target_lists
 from ferrule.operators.ranking import clamp_limit, newest_key, top_k_per_group
 from ferrule.sources.tables import load
 from ferrule.storage import materialize
@@ -67,7 +67,7 @@ def without_facet(sig: Column, dropped: str) -> Column:
 
 def expand(sigs: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Per distinct signature: the dictionary expansions every facet test needs."""
-    lists = bounded_broadcast(target_lists(synonyms))
+    lists = target_lists(synonyms)
     s = sigs.select("sig").distinct()
     s = lookup(s, lookup_key(F.col("sig.type")), lists, "abbrev", "_abbrev")
     s = s.withColumn("t", F.coalesce(F.try_element_at("_abbrev", F.lit(1)), F.col("sig.type")))

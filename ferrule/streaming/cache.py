@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.plans.results import CACHE_TTL_S, cache_state
-from ferrule.streaming.common import checkpoint_path, file_stream, latest, previous_version, run_to_end, state_name, write_batch_version
+from ferrule.streaming.common import LATENESS_S, checkpoint_path, file_stream, latest, previous_version, run_to_end, state_name, write_batch_version
 
 STATE_SCHEMA = "cache_key string, op string, value string, ttl_s int, written_at timestamp"
 
@@ -18,10 +18,11 @@ def compact(rows: DataFrame) -> DataFrame:
     return last.select("cache_key", "r.op", "r.value", "r.ttl_s", "r.written_at")
 
 
-def cache_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def cache_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, lateness_s: int = LATENESS_S) -> DataFrame:
     """Each micro-batch folds its writes into the per-key state table. Keys that are
     deleted or expired as of the newest write seen keep only a small tombstone (key,
-    time, op) without their value, so a late, older write cannot revive them."""
+    time, op) without their value, so a late, older write cannot revive them; tombstones
+    go once they are older than ``lateness_s``, the longest delay a write may have."""
     name = state_name("cache_state", source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -30,7 +31,9 @@ def cache_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
         state = compact(current.unionByName(batch.select(*current.columns)))
         now = state.agg(F.max("written_at")).first()[0]
         ttl = F.coalesce(F.col("ttl_s"), F.lit(CACHE_TTL_S))
-        dead = (F.col("op") == "delete") | (F.col("written_at") + F.make_dt_interval(secs=ttl) <= F.lit(now))
+        ends = F.when(F.col("op") == "delete", F.col("written_at")).otherwise(F.col("written_at") + F.make_dt_interval(secs=ttl))
+        dead = ends <= F.lit(now)
+        state = state.where(~F.coalesce(ends + F.make_dt_interval(secs=F.lit(lateness_s)) < F.lit(now), F.lit(False)))
         state = state.withColumn("value", F.when(dead, F.lit(None)).otherwise(F.col("value")))
         write_batch_version(state, spark, name, batch_id)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.plans.results import merge_job_results
+from ferrule.plans.results import JOB_TTL_S, merge_job_results
 from ferrule.streaming.common import checkpoint_path, file_stream, latest, previous_version, run_to_end, state_name, write_batch_version
 
 CHANGE_SCHEMA = "seq bigint, job_id string, op string, row_index int, payload string, ttl_s int, received_at timestamp"
@@ -32,16 +32,26 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     return ch.where(keep).select(*[c.split()[0] for c in CHANGE_SCHEMA.split(", ")])
 
 
-def job_results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each micro-batch folds its changes into the compacted change state. A job's time
-    to live is applied when its list is read: its state is already reduced to the changes
-    that can still matter, and a later change may still extend the list it had."""
+def without_expired(changes: DataFrame, lateness_s: int) -> DataFrame:
+    """Changes of the jobs whose time to live ended no longer than ``lateness_s`` before the newest change."""
+    now = changes.agg(F.max("received_at")).first()[0]
+    last = changes.groupBy("job_id").agg(F.max_by(F.struct("received_at", "ttl_s"), "seq").alias("last"))
+    kept_for = F.make_dt_interval(secs=F.coalesce("last.ttl_s", F.lit(JOB_TTL_S)) + F.lit(lateness_s))
+    gone = last.where(F.col("last.received_at") + kept_for < F.lit(now)).select("job_id")
+    return changes.join(gone, "job_id", "left_anti").select(*changes.columns)
+
+
+def job_results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, lateness_s: int | None = None) -> DataFrame:
+    """Each micro-batch folds its changes into the compacted change state. A later change
+    takes up the list that an expired job had, so its state stays; with ``lateness_s``, a job
+    leaves the state once its time to live ended that long ago, and later changes start a new list."""
     name = state_name("job_changes", source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         prev = previous_version(spark, name, batch_id)
         current = spark.read.parquet(prev) if prev else spark.createDataFrame([], CHANGE_SCHEMA)
-        write_batch_version(compact_changes(current.unionByName(batch.select(*current.columns))), spark, name, batch_id)
+        state = compact_changes(current.unionByName(batch.select(*current.columns)))
+        write_batch_version(state if lateness_s is None else without_expired(state, lateness_s), spark, name, batch_id)
 
     stream = file_stream(spark, source, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path(spark, "job_changes", source)))

@@ -42,7 +42,7 @@ def ingest_stream(
         history = ledger.select("url", "status", "attempt", "recorded_at", "error").unionByName(_ledger_before(spark, ledger_root, batch_id))
         states = url_states(history)
         blocked = states.where(F.col("done") | (F.lit(not retry_failed) & F.col("failed"))).select("url")
-        todo = ingest.fetched_product_pages(batch).join(blocked, "url", "left_anti")
+        todo = ingest.product_pages(batch).join(blocked, "url", "left_anti")
         records = materialize(ingest.page_records(todo), spark, "page_stream_records")
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         prev = previous_version(spark, cat_name, batch_id)

@@ -1,4 +1,3 @@
-import html as htmllib
 import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -159,8 +158,11 @@ def test_structural_queries_run(spark, sf01, fn):
     assert fn(spark, sf01).count() > 0
 
 
-def test_entities_decoded_once():
-    assert htmllib.unescape("&amp;lt;") == "&lt;"
+def test_long_labels_are_kept(spark):
+    label = "Maximum working pressure for steam and saturated vapour service"
+    page = spark.createDataFrame([(1, "https://shop.example/products/a", f"<html><body><div><h2>Specifications</h2><p>{label}: 150 psi</p></div></body></html>")], "page_id long, url string, html string")
+    elements = pages.page_elements(page)
+    assert [(r.key, r.value) for r in pages.spec_pairs(elements, pages.spec_sections(elements)).collect()] == [(label, "150 psi")]
 
 
 def test_page_ingest_merges_specs(spark, sf01):
@@ -169,6 +171,9 @@ def test_page_ingest_merges_specs(spark, sf01):
 
     out = ingest.q_page_ingest(spark, sf01)
     rows = out.collect()
+    products = spark.read.parquet(f"{sf01}/product_pages.parquet").where("url like '%/products/%'").collect()
+    assert sorted(r.page_id for r in rows) == sorted(p.page_id for p in products)
+    assert {r.page_id for r in rows if r.outcome == "fetch_failed"} == {p.page_id for p in products if p.http_status != 200}
     merged = [r for r in rows if r.outcome == "merged"]
     assert merged and all(r.pairs > 0 for r in merged)
     catalog = read_latest(spark, "catalog")

@@ -93,3 +93,15 @@ def test_page_ingest_resume_skips_done_urls(spark, sf01):
     assert rows and not ({r.url for r in rows} & done)
     again = ingest_stream(spark, src, ledger, base_catalog, max_files_per_trigger=1)
     assert again.count() == len(rows)
+
+
+def test_expired_state_is_dropped(spark):
+    """Changes and writes made up for the test: one job and one key end long before the newest."""
+    import datetime as dt
+
+    from ferrule.streaming.job_results import CHANGE_SCHEMA, without_expired
+
+    at = lambda day, hour=0: dt.datetime(2026, 3, day, hour)
+    changes = [(1, "old", "put_one", 1, "{}", 60, at(1)), (2, "late", "put_one", 1, "{}", 60, at(9, 20)), (3, "new", "put_one", 1, "{}", None, at(10))]
+    left = without_expired(spark.createDataFrame(changes, CHANGE_SCHEMA), 86_400)
+    assert {r.job_id for r in left.collect()} == {"late", "new"}
