@@ -23,6 +23,8 @@ from ferrule.sources.tables import load
 
 WIDTH = 35
 ANCHOR = 8
+#: A run of windows travels as one long, its first window above these bits and its length in them.
+LENGTH_BITS = 31
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,12 +56,18 @@ def edges(texts: arrays.Texts, width: int, anchor: int) -> tuple[np.ndarray, ...
     return of[first], start - words.first[:-1][of[first]], long, nodes[place[first]], arrays.span_hashes(hashes, start, start + long + width - 1)
 
 
+def unpacked(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """First window and length of each run."""
+    packed = runs.flatten().to_numpy()
+    return packed >> LENGTH_BITS, packed & ((1 << LENGTH_BITS) - 1)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
 def repeated_windows(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
-    """(doc_id, runs): the windows of each text whose words also start elsewhere, as an array of (start, windows)."""
+    """(doc_id, runs): the windows of each text whose words also start elsewhere, as packed runs."""
     texts = _texts(docs)
 
     def graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +84,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR)
             hashes = arrays.word_hashes(part, words)
             runs = batch.column("runs")
             of = np.repeat(np.arange(len(batch)), runs.value_lengths().to_numpy())
-            start, long = (runs.flatten().field(i).to_numpy() for i in (0, 1))
+            start, long = unpacked(runs)
             each = np.repeat(np.arange(len(start)), long)
             place = start[each] + np.arange(len(each)) - (np.cumsum(long) - long)[each]
             begin = words.first[:-1][of[each]] + place
@@ -85,15 +93,19 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR)
             )
 
     found = texts.mapInArrow(graph, "doc_id long, start long, windows long, node long, edge long")
-    nodes = found.groupBy("node").agg(F.count("*").alias("n"), F.min("edge").alias("low"), F.max("edge").alias("high")).where("n > 1")
-    paths = storage.materialize(found.join(nodes.select("node", (F.col("low") == F.col("high")).alias("whole")), "node").select("doc_id", "start", "windows", "whole"), docs.sparkSession, "paths")
-    run = F.collect_list(F.struct("start", "windows")).alias("runs")
+    # Grouped tables are written before the join back, so that Spark can split a very common key there.
+    nodes = found.groupBy("node").agg(F.count("*").alias("n"), (F.min("edge") == F.max("edge")).alias("whole")).where("n > 1").select("node", "whole")
+    nodes = storage.materialize(nodes, docs.sparkSession, "nodes")
+    packed = F.shiftleft("start", LENGTH_BITS).bitwiseOR(F.col("windows")).alias("run")
+    paths = storage.materialize(found.join(nodes.hint("merge"), "node").select("doc_id", packed, "whole"), docs.sparkSession, "paths")
+    run = F.collect_list("run").alias("runs")
     branching = paths.where("not whole").groupBy("doc_id").agg(run)
     windows = texts.join(branching, "doc_id").mapInArrow(compared, "doc_id long, start long, window long")
     windows = storage.materialize(windows, docs.sparkSession, "windows")
     twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    single = windows.join(twice, "window").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
-    return paths.where("whole").select("doc_id", "start", "windows").unionByName(single).groupBy("doc_id").agg(run)
+    twice = storage.materialize(twice, docs.sparkSession, "repeated-windows")
+    single = windows.join(twice.hint("merge"), "window").select("doc_id", F.shiftleft("start", LENGTH_BITS).bitwiseOR(F.lit(1)).alias("run"))
+    return paths.where("whole").select("doc_id", "run").unionByName(single).groupBy("doc_id").agg(run)
 
 
 def without_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -> DataFrame:
@@ -111,7 +123,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, anchor: int = ANCHOR) -
             total = np.diff(words.first)
             runs = batch.column("runs")
             lengths = runs.value_lengths().fill_null(0).to_numpy()
-            start, long = (runs.flatten().field(i).to_numpy() for i in (0, 1))
+            start, long = unpacked(runs)
             begin = words.first[:-1][np.repeat(np.arange(len(batch)), lengths)] + start
             change = np.zeros(len(words.starts) + 1, np.int64)
             np.add.at(change, begin, 1)
