@@ -58,11 +58,15 @@ def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres:
     """
     spark = members.sparkSession
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = storage.materialize(members.join(shared, "bucket"), spark, "members")
+    # Grouped tables are written before the join back, so that Spark can split a very large bucket there.
+    # They grow with the data and compress well, so Spark must not take them for small ones and broadcast them.
+    shared = storage.materialize(shared, spark, "shared")
+    members = storage.materialize(members.join(shared.hint("merge"), "bucket"), spark, "members")
     pairs = lambda rows: rows.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).where("a <> b").distinct()
     some = [F.min("node"), *(F.min_by("node", F.xxhash64("node", F.lit(-i))) for i in range(1, centres))]
     chosen = members.groupBy("bucket").agg(F.array(*some).alias("centres")).select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
-    tested = storage.materialize(pairs(members.join(chosen, "bucket")), spark, "pairs")
+    chosen = storage.materialize(chosen, spark, "centres")
+    tested = storage.materialize(pairs(members.join(chosen.hint("merge"), "bucket")), spark, "pairs")
     links = storage.materialize(confirm(tested), spark, "links")
     turn, found = 0, links.count()
     while found:
@@ -74,7 +78,8 @@ def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres:
         chosen = placed.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.struct(chance, F.xxhash64("node", F.lit(turn)))).alias("c")
         ).where("low <> high").select("bucket", F.col("c.node").alias("centre"), F.col("c.component").alias("own"))
-        new = pairs(placed.join(chosen, "bucket").where("component <> own")).join(tested, ["a", "b"], "left_anti")
+        chosen = storage.materialize(chosen, spark, "centres")
+        new = pairs(placed.join(chosen.hint("merge"), "bucket").where("component <> own")).join(tested, ["a", "b"], "left_anti")
         new = storage.materialize(new, spark, "pairs")
         more = storage.materialize(confirm(new), spark, "links")
         found = more.count()
