@@ -10,7 +10,7 @@ final ranking the original ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,12 @@ DEGREE = 40
 #: First neighbours are sought in blocks of about BLOCK vectors, each vector in OVERLAP of them.
 BLOCK = 2500
 OVERLAP = 8
+#: Nearest leaders whose pivots a vector is compared with.
+BEAM = 16
 DESCENTS = 1
 #: A query expands the best FRONT nodes it knows, HOPS times.
 FRONT = 64
 HOPS = 3
-#: Each of a node's neighbours learns of so many others at most in one step of the descent.
-OFFERS = 8
 EDGE = "node long, neighbour long, near float"
 
 
@@ -68,67 +68,139 @@ def _codes(largest: float, query: bool):
     return run
 
 
-def first_edges(points: DataFrame, count: int) -> DataFrame:
-    """Each node's nearest among those that share a block with it."""
-    cells = max(1.0, count * OVERLAP / BLOCK)
-    levels = max(1, math.ceil(math.log(cells, 256)))
-    each = math.ceil(cells ** (1 / levels))
-    chosen = points.orderBy(F.xxhash64("node"), "node").limit(each * levels).collect()
-    pivots = [_matrix(pa.array([r["code"] for r in chosen[i::levels]])) for i in range(min(levels, len(chosen)))]
+def _cells(pivots: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that finds the OVERLAP nearest of ``pivots`` for each row of a matrix.
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The first pivots also lead groups of the others, and only the pivots of a row's BEAM nearest
+    leaders are looked at, so the work per row grows with the root of their number.
+    """
+    leaders = pivots[: math.ceil(math.sqrt(len(pivots)))]
+    led = (2 * pivots @ leaders.T - (leaders * leaders).sum(axis=1)).argmax(axis=1)
+    groups = [np.flatnonzero(led == i) for i in range(len(leaders))]
+    beam, some = min(BEAM, len(leaders)), min(OVERLAP, len(pivots))
+
+    def run(x: np.ndarray) -> np.ndarray:
+        # Products of bytes are whole numbers: the noise decides between equal ones only, so that equal codes spread over their pivots.
+        noise = np.random.default_rng(len(x))
+        near = np.full((len(x), beam, OVERLAP), -np.inf, np.float32)
+        cell = np.full((len(x), beam, OVERLAP), -1)
+        first = np.argpartition(-(x @ leaders.T), beam - 1, axis=1)[:, :beam]
+        order = np.argsort(first, axis=None, kind="stable")
+        for group, at in zip(groups, np.split(order, np.cumsum(np.bincount(first.ravel(), minlength=len(groups)))[:-1]), strict=True):
+            if len(group) and len(at):
+                found = x[at // beam] @ pivots[group].T
+                found += noise.random(found.shape, np.float32) / 2
+                best = np.argpartition(-found, min(OVERLAP, len(group)) - 1, axis=1)[:, :OVERLAP]
+                near[at // beam, at % beam, : best.shape[1]] = np.take_along_axis(found, best, 1)
+                cell[at // beam, at % beam, : best.shape[1]] = group[best]
+        near, cell = near.reshape(len(x), -1), cell.reshape(len(x), -1)
+        return np.take_along_axis(cell, np.argpartition(-near, some - 1, axis=1)[:, :some], 1)
+
+    return run
+
+
+def place(points: DataFrame, count: int) -> DataFrame:
+    """``points`` with ``cells``, the blocks that each belongs to."""
+    chosen = points.orderBy(F.xxhash64("node"), "node").limit(max(1, math.ceil(count * OVERLAP / BLOCK))).collect()
+    cells = _cells(_matrix(pa.array([r["code"] for r in chosen], pa.binary()))) if chosen else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("code")) if len(batch) else None
-            if x is not None:
-                some = min(OVERLAP, len(pivots[0]))
-                cell = np.argpartition(-(x @ pivots[0].T), some - 1, axis=1)[:, :some]
-                for own in pivots[1:]:
-                    cell = cell * len(own) + (x @ own.T).argmax(axis=1)[:, None]
-                rows = pa.array(np.repeat(np.arange(len(x)), some))
-                yield pa.RecordBatch.from_arrays([pa.array(cell.ravel()), batch.column("node").take(rows), batch.column("code").take(rows)], names=["cell", "node", "code"])
+            if len(batch):
+                own = cells(_matrix(batch.column("code")))
+                lists = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * own.shape[1], own.ravel().astype(np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("code"), lists], names=["node", "code", "cells"])
 
-    def compare(block: pa.Table) -> pa.Table:
-        node, x = block.column("node").to_numpy(), _matrix(block.column("code").combine_chunks())
-        out = []
-        for at in range(0, len(x), 512):
-            near = x[at : at + 512] @ x.T
-            near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
-            best = np.argpartition(-near, min(DEGREE, len(x) - 1), axis=1)[:, :DEGREE]
-            rows = np.repeat(np.arange(len(near)), best.shape[1])
-            out.append((node[at + rows], node[best.ravel()], near[rows, best.ravel()]))
-        a, b, near = map(np.concatenate, zip(*out, strict=True))
-        return pa.table([a[a != b], b[a != b], near[a != b]], names=["node", "neighbour", "near"])
+    return points.mapInArrow(run, "node long, code binary, cells array<int>")
 
-    placed = storage.materialize(points.mapInArrow(place, "cell long, node long, code binary"), points.sparkSession, "cells")
-    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts"))
-    blocks = placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    return blocks.select("cell", "part", "node", "code").groupBy("cell", "part").applyInArrow(compare, EDGE)
 
+def first_edges(placed: DataFrame) -> DataFrame:
+    """Each node's DEGREE nearest among all that share a block with it."""
 
-def descend(edges: DataFrame, points: DataFrame) -> DataFrame:
-    """One step of NN-descent: the neighbours of each node, in either direction, are compared with each other."""
+    def compare(block: pa.Table) -> pa.Table:
+        node, x = block.column("node").to_numpy(), _matrix(block.column("code").combine_chunks())
+        asks = np.flatnonzero(block.column("asks").to_numpy())
+        size = min(DEGREE, len(x) - 1)
+        ids, values = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]
+        for at in range(0, len(asks) if size else 0, 512):
+            own = asks[at : at + 512]
+            near = x[own] @ x.T
+            near[np.arange(len(own)), own] = -np.inf
+            best = np.argpartition(-near, size - 1, axis=1)[:, :size]
+            ids.append(node[best.ravel()])
+            values.append(np.take_along_axis(near, best, 1).ravel())
+        ends = np.arange(len(asks) + 1, dtype=np.int32) * size
+        return pa.table([node[asks], pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.ListArray.from_arrays(ends, np.concatenate(values))], names=["node", "neighbours", "near"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = np.repeat(np.arange(len(batch)), batch.column("neighbours").value_lengths().to_numpy())
+            ids, near = batch.column("neighbours").flatten().to_numpy(), batch.column("near").flatten().to_numpy()
+            order = np.lexsort((ids, -near, of))
+            of, ids, near = of[order], ids[order], near[order]
+            new = (np.diff(of, prepend=-1) != 0) | (np.diff(ids, prepend=-1) != 0)
+            of, ids, near = of[new], ids[new], near[new]
+            best = np.arange(len(of)) - np.searchsorted(of, of) < DEGREE
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(of[best])), pa.array(ids[best]), pa.array(near[best])], names=["node", "neighbour", "near"])
+
+    members = placed.select(F.explode("cells").alias("cell"), "node", "code")
+    # The rows of a large block are dealt to several tasks, and each task compares its own with the whole block.
+    parts = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count("*") / (4 * BLOCK)).alias("parts"))
+    blocks = members.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    blocks = blocks.select("cell", "part", "node", "code", (F.pmod(F.xxhash64("node"), "parts") == F.col("part")).cast("int").alias("asks"))
+    lists = blocks.groupBy("cell", "part").applyInArrow(compare, "node long, neighbours array<long>, near array<float>")
+    return lists.groupBy("node").agg(F.flatten(F.collect_list("neighbours")).alias("neighbours"), F.flatten(F.collect_list("near")).alias("near")).mapInArrow(merge, EDGE)
+
+
+def descend(edges: DataFrame, placed: DataFrame) -> DataFrame:
+    """One step of NN-descent: the neighbours of each node, in either direction, are compared with each other.
+
+    Pairs that share a block, or that met in an earlier step (neither edge is ``fresh``), are known
+    already. In the result only the edges found now are fresh.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for around in batch.column("around"):
-                ids, codes, worst = (around.values.field(i) for i in range(3))
-                ids, first = np.unique(ids.to_numpy(), return_index=True)
-                x, worst = _matrix(codes)[first], worst.to_numpy()[first]
+                ids, codes, cells, worst, fresh = (around.values.field(i) for i in range(5))
+                ids, fresh = ids.to_numpy(), fresh.to_numpy(zero_copy_only=False)
+                # A neighbour in both directions is there twice, and fresh if either edge is.
+                order = np.lexsort((~fresh, ids))
+                first = order[np.diff(ids[order], prepend=-(1 << 63)) != 0]
+                ids, fresh, x, worst = ids[first], fresh[first], _matrix(codes)[first], worst.to_numpy()[first]
+                cells = cells.flatten().to_numpy().reshape(len(codes), -1)[first]
                 near = x @ x.T
                 np.fill_diagonal(near, -np.inf)
-                best = np.argpartition(-near, min(OFFERS, len(ids) - 1), axis=1)[:, :OFFERS]
-                value = np.take_along_axis(near, best, 1)
-                a, b = np.nonzero(value > worst[:, None])
-                out.append((ids[a], ids[best[a, b]], value[a, b]))
+                a, b = np.nonzero((near > worst[:, None]) & (fresh[:, None] | fresh))
+                apart = ~(cells[a][:, :, None] == cells[b][:, None, :]).any(axis=(1, 2))
+                out.append((ids[a[apart]], ids[b[apart]], near[a[apart], b[apart]]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=["node", "neighbour", "near"])
 
-    back = _best(edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "near"), DEGREE)
-    limits = edges.groupBy("node").agg(F.min("near").alias("worst"))
-    marked = points.join(limits, "node").select(F.col("node").alias("neighbour"), "code", "worst")
-    around = edges.unionByName(back).select("node", "neighbour").join(marked, "neighbour").groupBy("node").agg(F.collect_list(F.struct("neighbour", "code", "worst")).alias("around"))
-    return _best(edges.unionByName(around.select("around").mapInArrow(meet, EDGE)), DEGREE)
+    back = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "near", "fresh")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("near"), "neighbour"))
+    back = back.withColumn("rank", rank).where(F.col("rank") <= DEGREE).drop("rank")
+    both = storage.materialize(edges.unionByName(back).select("node", "neighbour", "fresh"), edges.sparkSession, "around")
+    both = both.join(both.where("fresh").select("node").distinct(), "node", "left_semi")
+    # A node with fewer than DEGREE neighbours takes any other.
+    limits = edges.groupBy("node").agg(F.when(F.count("*") < DEGREE, float("-inf")).otherwise(F.min("near")).cast("float").alias("worst"))
+    marked = placed.join(limits, "node").select(F.col("node").alias("neighbour"), "code", "cells", "worst")
+    around = both.join(marked, "neighbour").groupBy("node").agg(F.collect_list(F.struct("neighbour", "code", "cells", "worst", "fresh")).alias("around"))
+    offers = around.select("around").mapInArrow(meet, EDGE).withColumn("fresh", F.lit(True))
+    known = edges.withColumn("fresh", F.lit(False))
+    unique = known.unionByName(offers).groupBy("node", "neighbour").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh"))
+    return unique.withColumn("rank", rank).where(F.col("rank") <= DEGREE).drop("rank")
+
+
+def graph(points: DataFrame, count: int) -> DataFrame:
+    """(node, neighbour, near): up to DEGREE near nodes of each."""
+    spark = points.sparkSession
+    placed = storage.materialize(place(points, count), spark, "cells")
+    edges = storage.materialize(first_edges(placed).withColumn("fresh", F.lit(True)), spark, "graph")
+    for _ in range(DESCENTS):
+        edges = storage.materialize(descend(edges, placed), spark, "graph")
+    return edges.drop("fresh")
 
 
 def walk(edges: DataFrame, points: DataFrame, queries: DataFrame) -> DataFrame:
@@ -175,10 +247,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     points = storage.materialize(distinct.mapInArrow(_codes(largest, False), "node long, code binary"), spark, "points")
     asking = members.where("asks").select("node").distinct()
     queries = storage.materialize(distinct.join(asking, "node", "left_semi").mapInArrow(_codes(largest, True), "node long, code binary"), spark, "queries")
-    edges = storage.materialize(_best(first_edges(points, count), DEGREE), spark, "graph")
-    for _ in range(DESCENTS):
-        edges = storage.materialize(descend(edges, points), spark, "graph")
-    found = walk(edges, points, queries).select("node", "neighbour")
+    found = walk(graph(points, count), points, queries).select("node", "neighbour")
     dot = F.aggregate(F.zip_with("x", "y", lambda a, b: a * b), F.lit(0.0), lambda a, v: a + v)
     scored = (
         found.join(distinct.select("node", F.col("embedding").alias("x")), "node")

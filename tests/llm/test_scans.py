@@ -110,3 +110,27 @@ def test_neighbours_against_all_pairs(spark):
         assert own["rank"].tolist() == list(range(1, 11)) and np.allclose(own.score, [vectors[query] @ vectors[i] for i in own.vec_id])
         hits += len({i for _, i in near} & set(own.vec_id))
     assert hits >= 0.9 * 10 * found.query_id.nunique()
+
+
+def nearest_found(edges, x):
+    """The share of each vector's ten nearest others that ``edges`` lead to."""
+    near = x @ x.T
+    np.fill_diagonal(near, -np.inf)
+    linked = np.zeros(near.shape, bool)
+    pairs = edges.select("node", "neighbour").toPandas()
+    linked[pairs.node, pairs.neighbour] = True
+    return np.take_along_axis(linked, np.argsort(-near, axis=1)[:, :10], 1).mean()
+
+
+@pytest.fixture(scope="module")
+def directions(spark):
+    """Made-up vectors of one length, as a matrix and as points."""
+    x = np.random.default_rng(5).normal(size=(6000, 16))
+    x = np.round(127 * x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.int8)
+    return x.astype(np.float32), spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(x)], "node long, code binary")
+
+
+def test_near_vectors_share_one_of_many_blocks(directions, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    x, points = directions
+    assert nearest_found(neighbours.first_edges(neighbours.place(points, len(x))), x) >= 0.7
