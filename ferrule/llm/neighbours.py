@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by a graph of near vectors.
 
 Every distinct vector is a node. Blocks of vectors around shared pivots give each node its first
-neighbours; NN-descent then improves them, since neighbours of one node are
+neighbours; NN-descent then improves them until few change, since neighbours of one node are
 often near each other. A query walks the graph greedily: it expands the best nodes found so
 far and keeps the best of what it meets. The walk uses vectors rounded to bytes, the
 final ranking the original ones.
@@ -26,7 +26,8 @@ BLOCK = 2500
 OVERLAP = 8
 #: Nearest leaders whose pivots a vector is compared with.
 BEAM = 16
-DESCENTS = 1
+#: The descent ends when a step changes a smaller share of the edges.
+SETTLED = 0.001
 #: A query expands the best FRONT nodes it knows, HOPS times.
 FRONT = 64
 HOPS = 3
@@ -194,11 +195,11 @@ def descend(edges: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def graph(points: DataFrame, count: int) -> DataFrame:
-    """(node, neighbour, near): up to DEGREE near nodes of each."""
+    """(node, neighbour, near): up to DEGREE near nodes of each, improved until few edges change."""
     spark = points.sparkSession
     placed = storage.materialize(place(points, count), spark, "cells")
     edges = storage.materialize(first_edges(placed).withColumn("fresh", F.lit(True)), spark, "graph")
-    for _ in range(DESCENTS):
+    while edges.where("fresh").count() > SETTLED * DEGREE * count:
         edges = storage.materialize(descend(edges, placed), spark, "graph")
     return edges.drop("fresh")
 

@@ -134,3 +134,10 @@ def test_near_vectors_share_one_of_many_blocks(directions, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 100)
     x, points = directions
     assert nearest_found(neighbours.first_edges(neighbours.place(points, len(x))), x) >= 0.7
+
+
+def test_graph_improves_until_it_settles(directions, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    monkeypatch.setattr(neighbours, "OVERLAP", 2)
+    x, points = directions
+    assert nearest_found(neighbours.graph(points, len(x)), x) >= 0.95
