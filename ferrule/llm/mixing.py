@@ -19,9 +19,9 @@ WEIGHTS = (5, 2, 1)
 #: No source gives more than this many times its words.
 REPEATS = 3
 BLOCK = 32
-SHARD = 1 << 16
+SHARD = 1 << 14
 #: Documents of one source are laid out in groups of about this many, at the same time.
-GROUP = 100_000
+GROUP = 4096
 ROUNDS = 10
 
 
@@ -90,7 +90,8 @@ def _slots(sources: DataFrame, slots: int, shard: int) -> DataFrame:
     counts = storage.materialize(drawn.groupBy("owner", "shard").count(), spark, "shard-counts")
     through = F.sum("count").over(Window.partitionBy("owner").orderBy("shard"))
     ranges = counts.select("owner", "shard", (through - F.col("count")).alias("first"), through.alias("next")).join(owned.select("owner", "slots"), "owner")
-    kept = ranges.where("first < slots").select("owner", "shard", F.explode(F.sequence("first", F.least("next", "slots") - 1)).alias("slot"))
+    # Few rows become very many here, so they are dealt to all executors first.
+    kept = ranges.where("first < slots").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "owner", "shard").select("owner", "shard", F.explode(F.sequence("first", F.least("next", "slots") - 1)).alias("slot"))
     short = owned.join(counts.groupBy("owner").agg(F.sum("count").alias("drawn")), "owner", "left").withColumn("drawn", F.coalesce("drawn", F.lit(0))).where("drawn < slots")
     moved = short.select("owner", F.explode(F.sequence("drawn", F.col("slots") - 1)).alias("slot"))
     return kept.unionByName(moved.withColumn("shard", F.pmod(F.xxhash64("owner", "slot"), F.lit((slots - 1) // shard + 1))))
