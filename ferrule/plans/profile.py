@@ -68,10 +68,11 @@ def column_profile(catalog: DataFrame, columns=FACET_COLUMNS) -> DataFrame:
 def approx_column_profile(catalog: DataFrame, columns=FACET_COLUMNS, lg_k: int = 14) -> DataFrame:
     """The column profile in one scan, without shuffling values: distinct values come from
     HyperLogLog sketches with 2^``lg_k`` registers (14: about 0.8 % error). A sketch
-    lists its first few hundred values one by one, so small counts are exact."""
+    lists its first few hundred values one by one, so small counts are exact. It is fed
+    hashes, since it would pass over empty text."""
     stats = catalog.agg(
         F.count("*").alias("total_rows"),
-        *[F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(lg_k))).alias(f"a_{c}") for c in columns],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), F.lit(lg_k))).alias(f"a_{c}") for c in columns],
         *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in columns],
     )
     rows = [

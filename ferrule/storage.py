@@ -41,6 +41,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of a table folder, oldest first."""
     fs, jpath = _fs(spark, root)

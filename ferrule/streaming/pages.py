@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from ferrule.plans import catalog as cat
 from ferrule.plans import ingest
 from ferrule.plans.crawl import url_states
-from ferrule.storage import materialize, table_root
+from ferrule.storage import exists, materialize, table_root
 from ferrule.streaming.common import checkpoint_path, file_stream, previous_version, run_to_end, state_name, write_batch_version
 
 LEDGER_SCHEMA = "url string, status string, attempt int, recorded_at timestamp, error string"
 
 
 def _ledger_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    try:
-        rows = spark.read.parquet(root)
-    except Exception:
+    if not exists(spark, root):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return rows.where(F.col("batch") < batch_id).drop("batch")
+    return spark.read.schema(f"{LEDGER_SCHEMA}, batch long").parquet(root).where(F.col("batch") < batch_id).drop("batch")
 
 
 def ingest_stream(

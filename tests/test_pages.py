@@ -158,6 +158,13 @@ def test_structural_queries_run(spark, sf01, fn):
     assert fn(spark, sf01).count() > 0
 
 
+def test_line_breaks_part_labelled_lines(spark):
+    html = "<html><body><div><h2>Specifications</h2><p>Body Material: Bronze<br>End Connection: NPT<BR/>Size: 2</p></div></body></html>"
+    elements = pages.page_elements(spark.createDataFrame([(1, html)], "page_id long, html string"))
+    found = {r.key: r.value for r in pages.spec_pairs(elements, pages.spec_sections(elements)).collect()}
+    assert found == {"Body Material": "Bronze", "End Connection": "NPT", "Size": "2"}
+
+
 def test_long_labels_are_kept(spark):
     label = "Maximum working pressure for steam and saturated vapour service"
     page = spark.createDataFrame([(1, "https://shop.example/products/a", f"<html><body><div><h2>Specifications</h2><p>{label}: 150 psi</p></div></body></html>")], "page_id long, url string, html string")

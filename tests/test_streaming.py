@@ -105,3 +105,13 @@ def test_expired_state_is_dropped(spark):
     changes = [(1, "old", "put_one", 1, "{}", 60, at(1)), (2, "late", "put_one", 1, "{}", 60, at(9, 20)), (3, "new", "put_one", 1, "{}", None, at(10))]
     left = without_expired(spark.createDataFrame(changes, CHANGE_SCHEMA), 86_400)
     assert {r.job_id for r in left.collect()} == {"late", "new"}
+
+
+def test_an_unreadable_ledger_is_no_empty_ledger(spark, tmp_path):
+    from ferrule.streaming.pages import _ledger_before
+
+    assert _ledger_before(spark, str(tmp_path / "none"), 5).count() == 0
+    (tmp_path / "ledger" / "batch=1").mkdir(parents=True)
+    (tmp_path / "ledger" / "batch=1" / "part-0.parquet").write_text("broken")
+    with pytest.raises(Exception, match="part-0"):
+        _ledger_before(spark, str(tmp_path / "ledger"), 5).count()
