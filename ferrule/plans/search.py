@@ -285,6 +285,8 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
 
 
 def _staged_requests(requests: DataFrame) -> DataFrame:
+    """Requests with the signature of each stage. Where the column ``relax_material`` exists and is false, the material must fit."""
+    relax = F.coalesce("relax_material", F.lit(True)) if "relax_material" in requests.columns else F.lit(True)
     r = with_signature(requests).withColumn(
         "k", clamp_limit(F.col("max_results"), DEFAULT_RESULTS, MAX_RESULTS)
     )
@@ -295,7 +297,7 @@ def _staged_requests(requests: DataFrame) -> DataFrame:
         without_facet(F.col("sig"), "connection").alias("sig1"),
         without_facet(F.col("sig"), "material").alias("sig2"),
         (F.col("sig.connection") != "").alias("ask_c"),
-        (F.col("sig.material") != "").alias("ask_m"),
+        ((F.col("sig.material") != "") & relax).alias("ask_m"),
     )
 
 
