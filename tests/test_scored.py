@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from ferrule.plans import scored
+from ferrule.plans import removal_counts, scored
 from ferrule.plans.sql import compose
 from models import as_object, table
 from oracle import assert_same
@@ -11,6 +12,7 @@ QUERIES = {
     "seat_material_probe": scored.q_seat_material_probe,
     "component_match_scores": scored.q_component_match_scores,
     "scored_component_search": scored.q_scored_component_search,
+    "removal_counts": removal_counts.scored_search_relaxed,
     "best_match_per_request": scored.q_best_match_per_request,
 }
 
@@ -44,7 +46,17 @@ def test_field_name_canonical(spark, sf01):
     assert got == expected
 
 
-def test_score_float_order():
-    # 0.3 + 0.15 + 0.05 in floating point is just below 0.5: tier 4, score 0.5.
-    total = 0.0 + 0.0 + 0.3 + 0.15 + 0.0 + 0.05
-    assert total < 0.5 and round(total, 2) == 0.5
+def test_unrounded_score_decides_the_tier(spark):
+    # 0.3 + 0.15 + 0.05 is just below 0.5 in floating point: tier 4, though it is shown as 0.5.
+    values = {"r_size": "2", "r_valve_type": "ball", "r_material": "Brass"}
+    comp = {f: F.lit({"item": "Ball Valve", "body_material": "Steel"}.get(f)).cast("string") for f in (*scored.SPEC_FIELDS, "component_type")}
+    request = {f: F.lit(values.get(f"r_{f}")).cast("string") for f in scored.REQ_FIELDS}
+    score, tier, fields = scored.score_columns(request, comp, F.lit(False))
+    row = spark.range(1).select(score.alias("score"), tier.alias("tier"), fields.alias("fields")).first()
+    assert (row["score"], row["tier"], row["fields"]) == (0.5, 4, ["valveType", "pressure", "connection"])
+
+
+def test_requests_that_remove_everything_match_nothing(spark, sf01):
+    counts = removal_counts.scored_search_relaxed(spark, sf01).where("facet = 'size'").collect()
+    found = {r["request_id"] for r in scored.q_scored_component_search(spark, sf01).select("request_id").distinct().collect()}
+    assert {r["request_id"] for r in counts if r["matched"]} == found
