@@ -142,7 +142,7 @@ def facet_predicate() -> Column:
     return F.coalesce(type_ok & size_ok & mat_ok & press_ok & conn_ok, F.lit(False))
 
 
-def _prefix_values(patterns: DataFrame, values: DataFrame) -> DataFrame:
+def prefix_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
     """(sig, value) for catalogue values that start with the pattern t, ignoring case.
 
     The join key is the literal part of the pattern before the first wildcard, matched
@@ -191,7 +191,7 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     # when every one of these facets already agrees.
     by_exact = e.where(F.col("driver") == "exact")
     asked = {f: F.col(f"sig.{f}") != F.lit("") for f in SIG_FIELDS}
-    type_prefix = _prefix_values(by_exact.where(asked["type"] & F.col("type_targets").isNull()), _distinct_values(cat, "valve_type"))
+    type_prefix = prefix_matches(by_exact.where(asked["type"] & F.col("type_targets").isNull()), _distinct_values(cat, "valve_type"))
     type_values = (
         by_exact.where(asked["type"] & F.col("type_targets").isNotNull()).select("sig", F.explode(F.array_distinct("type_targets")).alias("tv"))
         .unionByName(type_prefix.select("sig", F.col("value").alias("tv")))

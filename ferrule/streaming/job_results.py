@@ -1,13 +1,22 @@
-"""Job result lists maintained from the change feed read as a stream."""
+"""Job result lists maintained from the change feed read as a stream.
+
+Live state holds the changes of jobs within their time to live. An expired job's changes move to an
+archive, and come back from there when another change of the job arrives.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.plans.results import JOB_TTL_S, merge_job_results
+from ferrule.storage import discard, exists, materialize, table_root
 from ferrule.streaming.common import checkpoint_path, file_stream, latest, previous_version, run_to_end, state_name, write_batch_version
 
+#: Folders of each archived batch, by hash of the job.
+BUCKETS = 64
 CHANGE_SCHEMA = "seq bigint, job_id string, op string, row_index int, payload string, ttl_s int, received_at timestamp"
 
 
@@ -32,29 +41,50 @@ def compact_changes(changes: DataFrame) -> DataFrame:
     return ch.where(keep).select(*[c.split()[0] for c in CHANGE_SCHEMA.split(", ")])
 
 
-def without_expired(changes: DataFrame, lateness_s: int) -> DataFrame:
-    """Changes of the jobs whose time to live ended no longer than ``lateness_s`` before the newest change."""
-    now = changes.agg(F.max("received_at")).first()[0]
+def expired_jobs(changes: DataFrame, now: dt.datetime) -> DataFrame:
+    """Jobs whose time to live, counted from their last change, had passed at ``now``."""
     last = changes.groupBy("job_id").agg(F.max_by(F.struct("received_at", "ttl_s"), "seq").alias("last"))
-    kept_for = F.make_dt_interval(secs=F.coalesce("last.ttl_s", F.lit(JOB_TTL_S)) + F.lit(lateness_s))
-    gone = last.where(F.col("last.received_at") + kept_for < F.lit(now)).select("job_id")
-    return changes.join(gone, "job_id", "left_anti").select(*changes.columns)
+    ttl = F.make_dt_interval(secs=F.coalesce("last.ttl_s", F.lit(JOB_TTL_S)))
+    return last.where(F.col("last.received_at") + ttl < F.lit(now)).select("job_id")
+
+
+def _archive(spark: SparkSession, name: str) -> str:
+    return table_root(spark, f"{name}-archive")
+
+
+def _archived(spark: SparkSession, name: str, batch_id: int, jobs: DataFrame) -> DataFrame:
+    """What earlier batches archived of ``jobs``. Only the jobs' own buckets are read."""
+    if not exists(spark, _archive(spark, name)):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    rows = spark.read.schema(f"{CHANGE_SCHEMA}, batch long, bucket int").parquet(_archive(spark, name)).where(F.col("batch") < batch_id)
+    return rows.join(jobs.withColumn("bucket", _bucket()), ["bucket", "job_id"], "left_semi").drop("batch", "bucket")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("job_id"), F.lit(BUCKETS))
 
 
-def job_results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, lateness_s: int | None = None) -> DataFrame:
-    """Each micro-batch folds its changes into the compacted change state. A later change
-    takes up the list that an expired job had, so its state stays; with ``lateness_s``, a job
-    leaves the state once its time to live ended that long ago, and later changes start a new list."""
+def job_results_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The result lists of all live jobs. Each micro-batch folds its changes, and what the archive holds of
+    their jobs, into the live state. A replayed batch rewrites what it wrote, so no change applies twice."""
     name = state_name("job_changes", source)
+    clock = f"{name}-clock"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = previous_version(spark, name, batch_id)
+        prev, before = previous_version(spark, name, batch_id), previous_version(spark, clock, batch_id)
         current = spark.read.parquet(prev) if prev else spark.createDataFrame([], CHANGE_SCHEMA)
-        state = compact_changes(current.unionByName(batch.select(*current.columns)))
-        write_batch_version(state if lateness_s is None else without_expired(state, lateness_s), spark, name, batch_id)
+        seen = batch.select("received_at").unionByName(spark.read.parquet(before)) if before else batch.select("received_at")
+        now = seen.agg(F.max("received_at").alias("received_at")).first()[0]
+        back = _archived(spark, name, batch_id, batch.select("job_id").distinct())
+        state = materialize(compact_changes(current.unionByName(batch.select(*current.columns)).unionByName(back)), spark, "job-changes")
+        gone = materialize(expired_jobs(state, now), spark, "expired-jobs")
+        archived = state.join(gone, "job_id", "left_semi").withColumn("bucket", _bucket())
+        archived.write.mode("overwrite").partitionBy("bucket").parquet(f"{_archive(spark, name)}/batch={batch_id}")
+        write_batch_version(spark.createDataFrame([(now,)], "received_at timestamp"), spark, clock, batch_id)
+        write_batch_version(state.join(gone, "job_id", "left_anti"), spark, name, batch_id)
+        discard(state, gone)
 
     stream = file_stream(spark, source, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path(spark, "job_changes", source)))
-    state = latest(spark, name)
-    as_of = F.lit(state.agg(F.max("received_at")).first()[0])
-    return merge_job_results(state, as_of).select("job_id", "position", "row_index", "seq", "matched")
+    as_of = latest(spark, clock).select("received_at").first()[0]
+    return merge_job_results(latest(spark, name), F.lit(as_of)).select("job_id", "position", "row_index", "seq", "matched")

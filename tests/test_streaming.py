@@ -95,16 +95,26 @@ def test_page_ingest_resume_skips_done_urls(spark, sf01):
     assert again.count() == len(rows)
 
 
-def test_expired_state_is_dropped(spark):
-    """Changes and writes made up for the test: one job and one key end long before the newest."""
+def test_an_expired_job_leaves_the_state_and_comes_back_whole(spark, tmp_path):
+    """Changes made up for the test, one batch each: job a ends twice, and a late change of it arrives in between."""
     import datetime as dt
 
-    from ferrule.streaming.job_results import CHANGE_SCHEMA, without_expired
-
-    at = lambda day, hour=0: dt.datetime(2026, 3, day, hour)
-    changes = [(1, "old", "put_one", 1, "{}", 60, at(1)), (2, "late", "put_one", 1, "{}", 60, at(9, 20)), (3, "new", "put_one", 1, "{}", None, at(10))]
-    left = without_expired(spark.createDataFrame(changes, CHANGE_SCHEMA), 86_400)
-    assert {r.job_id for r in left.collect()} == {"late", "new"}
+    from ferrule.streaming.common import latest, state_name
+    from ferrule.streaming.job_results import CHANGE_SCHEMA
+
+    at = lambda day: dt.datetime(2026, 3, day)
+    put = lambda seq, job, row, ttl, day: (seq, job, "put_one", row, f'{{"rowIndex": {row}, "matched": true}}', ttl, at(day))
+    batches = [[put(1, "a", 1, 60, 1), put(2, "a", 2, 60, 1)], [put(4, "b", 1, None, 5)], [put(3, "a", 3, 60, 2)], [put(5, "a", 4, 86_400, 5)], [put(6, "b", 2, 999_999, 9)], [put(5, "a", 4, 86_400, 5)]]
+    source, live, found = str(tmp_path / "changes"), [], []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        found.append([tuple(r)[:4] for r in job_results_stream(spark, source).orderBy("job_id", "position").collect()])
+        live.append({r["job_id"] for r in latest(spark, state_name("job_changes", source)).collect()})
+        feed = spark.createDataFrame([row for rows in batches[: i + 1] for row in rows], CHANGE_SCHEMA)
+        expected = results.merge_job_results(feed, results.latest_received(feed)).orderBy("job_id", "position")
+        assert found[-1] == [(r["job_id"], r["position"], r["row_index"], r["seq"]) for r in expected.collect()]
+    assert live == [{"a"}, {"b"}, {"b"}, {"a", "b"}, {"b"}, {"b"}]
+    assert [row[2] for row in found[3] if row[0] == "a"] == [1, 2, 3, 4]
 
 
 def test_an_unreadable_ledger_is_no_empty_ledger(spark, tmp_path):
