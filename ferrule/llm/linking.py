@@ -1,11 +1,10 @@
 """Groups of similar items from shared buckets.
 
-Items that share a bucket may be similar. Comparing all pairs of a bucket grows with the
-square of its size, so each item is compared with its bucket's centre only: edges form
-stars, and their number stays below the number of bucket entries. Links that hold join
-items into components. A star can miss a link between two items that are both unlike the
-centre; further rounds therefore choose new centres in every bucket that still holds more
-than one component, until a round brings no new link or ROUNDS are over.
+Items that share a bucket may be similar. In a small bucket all of them are compared. In a large one
+that would grow with the square of its size, so each item is compared with the bucket's centre only:
+edges form stars, and their number stays below that of the bucket's entries. Links that hold join items
+into components. A star can miss a link between two items that are both unlike the centre, so the items
+of large buckets that still hold several components are looked at once more, by a key that suits them.
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from ferrule import storage
 
 
-ROUNDS = 3
+#: Buckets of at most this many items are compared in full.
+SMALL = 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -49,39 +49,38 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], centres: int = 1, rounds: int = ROUNDS) -> DataFrame:
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
+
+
+def link(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], rest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components (node, component) of the items that ``confirm`` links.
 
     ``members`` (bucket, node) lists the buckets, without repeats; ``confirm`` gets candidate pairs (a, b)
-    with a < b, each once, and returns those that are similar enough. More than one of the ``centres``
-    per bucket costs more pairs and saves rounds. Items without a link are not in the result.
+    with a < b, each once, and returns those that are similar enough. ``rest`` gets the items (node, component) of
+    large buckets that the first links left in several components, and returns the pairs that remain to be compared.
+    Items without a link are not in the result.
     """
     spark = members.sparkSession
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
     # Grouped tables are written before the join back, so that Spark can split a very large bucket there.
     # They grow with the data and compress well, so Spark must not take them for small ones and broadcast them.
     shared = storage.materialize(shared, spark, "shared")
     members = storage.materialize(members.join(shared.hint("merge"), "bucket"), spark, "members")
-    pairs = lambda rows: rows.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).where("a <> b").distinct()
-    some = [F.min("node"), *(F.min_by("node", F.xxhash64("node", F.lit(-i))) for i in range(1, centres))]
-    chosen = members.groupBy("bucket").agg(F.array(*some).alias("centres")).select("bucket", F.explode(F.array_distinct("centres")).alias("centre"))
-    chosen = storage.materialize(chosen, spark, "centres")
-    tested = storage.materialize(pairs(members.join(chosen.hint("merge"), "bucket")), spark, "pairs")
-    links = storage.materialize(confirm(tested), spark, "links")
-    turn, found = 0, links.count()
-    while found:
-        groups = components(links)
-        if turn == rounds:
-            break
-        placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        chance = F.xxhash64("component", F.lit(turn))
-        chosen = placed.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.struct(chance, F.xxhash64("node", F.lit(turn)))).alias("c")
-        ).where("low <> high").select("bucket", F.col("c.node").alias("centre"), F.col("c.component").alias("own"))
-        chosen = storage.materialize(chosen, spark, "centres")
-        new = pairs(placed.join(chosen.hint("merge"), "bucket").where("component <> own")).join(tested, ["a", "b"], "left_anti")
-        new = storage.materialize(new, spark, "pairs")
-        more = storage.materialize(confirm(new), spark, "links")
-        found = more.count()
-        tested, links, turn = tested.unionByName(new), links.unionByName(more), turn + 1
-    return groups if turn or found else links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    storage.discard(shared)
+    few = members.where(F.col("n") <= SMALL).groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("own"))
+    after = lambda x, i: F.transform(F.slice("own", i + 2, SMALL), lambda y: F.struct(x.alias("a"), y.alias("b")))
+    few = few.select(F.inline(F.flatten(F.transform("own", after))))
+    large = members.where(F.col("n") > SMALL)
+    tested = storage.materialize(_pairs(few.unionByName(large.select(F.col("node").alias("a"), F.col("centre").alias("b")))), spark, "pairs")
+    links = confirm(tested)
+    storage.discard(tested)
+    groups = storage.materialize(components(links), spark, "components")
+    placed = large.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
+    unsettled = storage.materialize(placed.join(storage.materialize(mixed, spark, "mixed-buckets").hint("merge"), "bucket").select("node", "component").distinct(), spark, "unsettled")
+    storage.discard(members)
+    if unsettled.isEmpty():
+        return groups
+    more = confirm(rest(unsettled))
+    return groups if more.isEmpty() else components(links.unionByName(more))

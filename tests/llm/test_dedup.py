@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -51,12 +52,36 @@ def test_passages_of_odd_texts(shapes, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_similar_documents_of_one_template_are_all_linked(spark):
+    # Made-up texts: 120 pairs of near copies share 340 words with all others, which keeps unlike ones just below the limit.
+    chance = random.Random(4)
+    template, rows = [f"t{i}" for i in range(340)], []
+    for pair in range(120):
+        own = [f"w{chance.randrange(10**9)}" for _ in range(60)]
+        rows += [(2 * pair, " ".join(template + own)), (2 * pair + 1, " ".join(template + own[:45] + [f"v{chance.randrange(10**9)}" for _ in range(15)]))]
+    found = near_duplicates.groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), width=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: i - i % 2 for i in range(240)}
+
+
 def test_lines_keep_the_first_of_each_group(spark):
-    # Made-up lines: the second text repeats one in other case, and one with a letter changed.
-    first = "Alpha beta gamma delta epsilon zeta\nshort line\nThe committee met on the first Monday of every month to review the open questions of the season and the plans for the next"
-    second = "ALPHA, beta gamma - delta epsilon zeta\nshort line\nThe committee met on the first Monday of every month to review the open questions of the season and the plans for the next\nonly here are these five words"
+    # Made-up lines: the second text repeats one in other case, one with a letter changed, and a short one.
+    first = "Alpha beta gamma delta epsilon zeta\nshort line\nThe committee met on the first Monday of every month\nTerms and conditions apply"
+    second = "ALPHA, beta gamma - delta epsilon zeta\nshort line\nThe committee net on the first Monday of every month\nterms and conditions apply!\nonly here are these five words"
     got = lines.without_repeated_lines(spark.createDataFrame([(2, second), (1, first)], "doc_id long, text string")).collect()
-    assert {r["doc"]["doc_id"]: (r["removed"], r["kept"]) for r in got} == {1: (0, first), 2: (2, "short line\nonly here are these five words")}
+    assert {r["doc"]["doc_id"]: (r["removed"], r["kept"]) for r in got} == {1: (0, first), 2: (3, "short line\nonly here are these five words")}
+
+
+def test_lines_with_a_changed_word_meet(spark, sf001):
+    chance = random.Random(2)
+    known = sorted({" ".join(line.split()) for text in documents(spark, sf001).values() for line in text.split("\n") if len(line.split()) >= lines.LEAST_WORDS})
+    rows = []
+    for i, line in enumerate(known):
+        words = line.split()
+        words[chance.randrange(len(words))] += "q"
+        rows += [(i, line), (i + 10**6, " ".join(words))]
+    gone = {r["doc_id"] for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    near = [i for i, line in rows[1::2] if lines.close(known[i - 10**6].lower(), line.lower(), lines.SIMILARITY)]
+    assert len(near) > 200 and sum(i in gone for i in near) >= 0.95 * len(near)
 
 
 def test_lines_of_odd_texts(shapes, nothing):
