@@ -129,7 +129,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Network:
             kept = np.flatnonzero(nth * WINDOWS_EACH // count != (nth - 1) * WINDOWS_EACH // count)
             yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in x[kept]], pa.binary()), batch.column("lang").take(pa.array(of[kept]))], names=["window", "lang"])
 
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) < round(share * (1 << 53)))
     rows = chosen.mapInArrow(run, "window binary, lang string").collect()
     rows.sort()
     languages = sorted({r["lang"] for r in rows})

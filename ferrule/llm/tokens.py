@@ -17,6 +17,8 @@ from ferrule.llm import arrays
 
 #: How the vocabulary's training split text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Stands for one token wherever a text holds it; its id follows those of the vocabulary.
+SPECIAL = b"<|endoftext|>"
 #: Segments are remembered by the first bits of their hash, until their ids fill 64 MB.
 SLOT_BITS = 21
 MOST_IDS = 1 << 24
@@ -34,6 +36,7 @@ class Encoder:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._special = max(ranks.values()) + 1
         self._bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._bytes[list(ranks.values())] = [len(piece) for piece in ranks]
         self._clear()
@@ -50,6 +53,11 @@ class Encoder:
             accented[1:] = data[:-1] == 0xC3
             cut[1:-1] = _LETTER[data[:-1]] & _OTHER[data[1:]]
             cut[1:-2] |= (data[1:-1] == 32) & (visible | accented)[:-2] & (visible | (data == 0xC3))[2:]
+        for found in re.finditer(re.escape(SPECIAL), data.tobytes()):
+            start, end = found.span()
+            if np.searchsorted(texts.offsets, end) == np.searchsorted(texts.offsets, start, "right"):
+                cut[start:end] = False
+                cut[[start, end]] = True
         cut[texts.offsets] = True
         cut[-1] = False
         return np.flatnonzero(cut)
@@ -90,7 +98,7 @@ class Encoder:
         unless white space ends the segment before, so such segments are encoded alone."""
         raw = data.tobytes()
         parts = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        alone = np.array([_BLANK.search(part.decode()) is not None for part in parts])
+        alone = np.array([part == SPECIAL or _BLANK.search(part.decode()) is not None for part in parts])
         joined = b"\n".join(part for part, own in zip(parts, alone, strict=True) if not own)
         ids = np.array(self._bpe.encode_ordinary(joined.decode()), "<u4")
         place = np.concatenate(([0], np.cumsum(self._bytes[ids])))
@@ -99,7 +107,7 @@ class Encoder:
         at, count = np.zeros(len(parts), np.int64), np.zeros(len(parts), np.int64)
         at[~alone] = np.searchsorted(place, first)
         count[~alone] = np.searchsorted(place, first + length) - at[~alone]
-        own = [np.array(self._bpe.encode_ordinary(parts[i].decode()), "<u4") for i in np.flatnonzero(alone)]
+        own = [np.array([self._special] if parts[i] == SPECIAL else self._bpe.encode_ordinary(parts[i].decode()), "<u4") for i in np.flatnonzero(alone)]
         count[alone] = [len(x) for x in own]
         at[alone] = len(ids) + np.cumsum(count[alone]) - count[alone]
         at += len(self._pool)

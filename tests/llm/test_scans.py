@@ -11,10 +11,9 @@ from ferrule.sources.tables import load
 
 def test_packing_round_trip(spark, odd):
     tokenizer = Tokenizer.from_file(packing.ranks_path().replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     rows = load(spark, odd, "documents").collect()
-    # Made-up white space that the tables lack.
-    rows = [(r["doc_id"], r["text"]) for r in rows] + [(-1, "a  b \n\n c\t\td "), (-2, " x   y\n"), (-3, "don't 12'3 É,É")]
+    # Made-up texts with white space and marks that the tables lack.
+    rows = [(r["doc_id"], r["text"]) for r in rows] + [(-1, "a  b \n\n c\t\td "), (-2, " x   y\n"), (-3, "don't 12'3 É,É"), (-4, "end <|endoftext|> <|endoftext|><|endoftext |>a<|endoftext|>"), (-5, "<|endof"), (-6, "text|> b")]
     packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), packing.ranks_path()).toPandas()
     pieces = packed.sort_values("start").groupby("doc_id").tokens.apply(b"".join)
     for (doc, text), encoded in zip(rows, tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False), strict=True):
