@@ -2,7 +2,7 @@
 
 Splitting and hashing run over all bytes of a batch at once. A span's hash is a
 polynomial in the values inside it, taken from running sums, so windows of any width cost
-one subtraction each. Batches are cut into slices of a few megabytes (or one long text).
+one subtraction each. Batches are cut into slices of a megabyte (or one long text).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 WORD_BREAKS = (9, 10, 11, 12, 13, 32)
 
 _BASE = 0x9E3779B97F4A7C15
