@@ -27,7 +27,7 @@ CACHE_TTL_S = 3600
 MISSING_ROW_INDEX = 999999
 
 
-def _matched(element: Column) -> Column:
+def is_matched(element: Column) -> Column:
     return F.coalesce(F.try_variant_get(element, "$.matched", "boolean"), F.lit(False)) | (
         F.try_variant_get(element, "$.bestMatch", "string").isNotNull()
     )
@@ -49,7 +49,7 @@ def merge_job_results(changes: DataFrame, as_of: Column) -> DataFrame:
 
     after = ch.join(live, "job_id").where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
     puts = after.where(F.col("op") == "put_one").select(
-        "job_id", "row_index", "seq", F.lit(0).alias("arr_pos"), "payload", _matched(F.try_parse_json("payload")).alias("matched")
+        "job_id", "row_index", "seq", F.lit(0).alias("arr_pos"), "payload", is_matched(F.try_parse_json("payload")).alias("matched")
     )
     keyed = puts.where(F.col("row_index").isNotNull())
     newest = keyed.groupBy("job_id", "row_index").agg(F.max_by(F.struct("seq", "arr_pos", "payload", "matched"), "seq").alias("w"))
@@ -65,7 +65,7 @@ def merge_job_results(changes: DataFrame, as_of: Column) -> DataFrame:
         "seq",
         "arr_pos",
         F.to_json("e").alias("payload"),
-        _matched(F.col("e")).alias("matched"),
+        is_matched(F.col("e")).alias("matched"),
     )
     # The first base element of each replaced row index gives way to the newest put.
     first_of_index = elements.where(F.col("row_index").isNotNull()).groupBy("job_id", "row_index").agg(F.min("arr_pos").alias("arr_pos"))
