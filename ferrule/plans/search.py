@@ -106,8 +106,8 @@ def expand(sigs: DataFrame, synonyms: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- catalogue
 
 
-def slim_catalog(catalog: DataFrame) -> DataFrame:
-    """The columns the search reads; the group key is the spec sheet, else the page."""
+def slim_catalog(catalog: DataFrame, *more: str) -> DataFrame:
+    """The columns the search reads, and ``more``; the group key is the spec sheet, else the page."""
     return catalog.select(
         "id",
         F.coalesce("spec_sheet_url", "source_url").alias("gk"),
@@ -118,6 +118,7 @@ def slim_catalog(catalog: DataFrame) -> DataFrame:
         "pressure_class",
         F.col("end_connection_inlet").alias("inlet"),
         F.col("end_connection_outlet").alias("outlet"),
+        *more,
     )
 
 
@@ -167,19 +168,12 @@ def _distinct_values(cat: DataFrame, column: str) -> DataFrame:
     return cat.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
 
 
-def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms: DataFrame, with_counts: bool = True):
-    """Evaluate distinct signatures against the catalogue.
+def matching_pairs(e: DataFrame, cat: DataFrame) -> DataFrame:
+    """(sig, product columns) of every product that fits a signature, from the expanded signatures ``e`` and the slim catalogue ``cat``.
 
-    Returns ``(ranked, counts)``: ``ranked`` holds (sig, id, rank) for the newest
-    MAX_RESULTS spec-sheet groups of each signature, ``counts`` (sig, groups) the number
-    of groups it matches (signatures matching nothing have no row). With ``with_counts``
-    the matched groups, read by both, are written once to shared storage.
+    Left out are products that fit for want of a condition: all of them for signatures with no
+    facet, and those without a pressure class for signatures with a pressure only.
     """
-    # The expansion has one row per distinct signature and is read by every branch
-    # below, so it is written once.
-    e = materialize(expand(sigs, synonyms), spark, "search_signatures")
-    cat = slim_catalog(catalog)
-    best = newest_key("extracted_at", "id")
     pair_cols = [F.col("sig")] + [F.col(c) for c in ("t", "type_targets", "s", "size_exact", "mat_values", "conn_values")]
 
     def keys(driver: str, frame: DataFrame, value: Column) -> DataFrame:
@@ -242,9 +236,25 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
     cat_long = cat.select("*", facet_values.alias("fv")).select("*", "fv.driver", "fv.value").drop("fv")
     cat_long = cat_long.where(F.col("value").isNotNull())
     pairs = all_keys.join(cat_long, ["driver", "value"]).drop("driver", "value").unionByName(exact_pairs)
+    return pairs.where(facet_predicate())
+
+
+def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms: DataFrame, with_counts: bool = True):
+    """Evaluate distinct signatures against the catalogue.
+
+    Returns ``(ranked, counts)``: ``ranked`` holds (sig, id, rank) for the newest
+    MAX_RESULTS spec-sheet groups of each signature, ``counts`` (sig, groups) the number
+    of groups it matches (signatures matching nothing have no row). With ``with_counts``
+    the matched groups, read by both, are written once to shared storage.
+    """
+    # The expansion has one row per distinct signature and is read by every branch
+    # below, so it is written once.
+    e = materialize(expand(sigs, synonyms), spark, "search_signatures")
+    cat = slim_catalog(catalog)
+    best = newest_key("extracted_at", "id")
     press_sigs = e.where(F.col("driver") == "pressure").select("sig")
     # (signature, spec sheet) groups with their newest product.
-    grouped = pairs.where(facet_predicate()).groupBy("sig", "gk").agg(F.max(best).alias("best"))
+    grouped = matching_pairs(e, cat).groupBy("sig", "gk").agg(F.max(best).alias("best"))
     if with_counts:
         grouped = materialize(grouped, spark, "search_groups")
 
@@ -284,7 +294,7 @@ def evaluate(spark: SparkSession, sigs: DataFrame, catalog: DataFrame, synonyms:
 # --------------------------------------------------------------------------- queries
 
 
-def _staged_requests(requests: DataFrame) -> DataFrame:
+def staged_requests(requests: DataFrame) -> DataFrame:
     """Requests with the signature of each stage. Where the column ``relax_material`` exists and is false, the material must fit."""
     relax = F.coalesce("relax_material", F.lit(True)) if "relax_material" in requests.columns else F.lit(True)
     r = with_signature(requests).withColumn(
@@ -301,7 +311,7 @@ def _staged_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _all_stage_sigs(staged: DataFrame, stages=("sig0", "sig1", "sig2")) -> DataFrame:
+def all_stage_sigs(staged: DataFrame, stages=("sig0", "sig1", "sig2")) -> DataFrame:
     out = None
     for s in stages:
         part = staged.select(F.col(s).alias("sig"))
@@ -311,8 +321,8 @@ def _all_stage_sigs(staged: DataFrame, stages=("sig0", "sig1", "sig2")) -> DataF
 
 def faceted_search(spark: SparkSession, requests: DataFrame, catalog: DataFrame, synonyms: DataFrame) -> DataFrame:
     """(request_id, id, rank): every facet applied, top k per request."""
-    staged = _staged_requests(requests)
-    ranked, _ = evaluate(spark, _all_stage_sigs(staged, ("sig0",)), catalog, synonyms, with_counts=False)
+    staged = staged_requests(requests)
+    ranked, _ = evaluate(spark, all_stage_sigs(staged, ("sig0",)), catalog, synonyms, with_counts=False)
     return (
         staged.join(ranked, staged.sig0 == ranked.sig)
         .where(F.col("rank") <= F.col("k"))
@@ -320,32 +330,34 @@ def faceted_search(spark: SparkSession, requests: DataFrame, catalog: DataFrame,
     )
 
 
+def chosen_stage(found: list[Column]) -> Column:
+    """The stage that answers, from the products found at each; NULL if none does."""
+    return F.when(found[0] > 0, F.lit(0)).when(F.col("ask_c") & (found[1] > 0), F.lit(1)).when(F.col("ask_m") & (found[2] > 0), F.lit(2)).cast("int")
+
+
+def by_stage(staged: DataFrame) -> DataFrame:
+    """(request_id, stage, sig), one row per request and stage."""
+    stages = F.array(*[F.struct(F.lit(i).alias("stage"), F.col(f"sig{i}").alias("sig")) for i in range(3)])
+    return staged.select("request_id", F.explode(stages).alias("x")).select("request_id", "x.stage", "x.sig")
+
+
 def _stage_counts(staged: DataFrame, counts: DataFrame) -> DataFrame:
     """Per request the group count of each stage (one join on the long form) and the
     stage the ladder picks."""
-    long = staged.select(
-        "request_id",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("stage"), F.col(f"sig{i}").alias("sig")) for i in range(3)])).alias("x")
-    ).select("request_id", "x.stage", "x.sig")
-    per_stage = long.join(counts, "sig", "left").groupBy("request_id").agg(
+    per_stage = by_stage(staged).join(counts, "sig", "left").groupBy("request_id").agg(
         *[F.max(F.when(F.col("stage") == i, F.col("groups"))).alias(f"stage{i}") for i in range(3)]
     )
     out = staged.join(per_stage, "request_id")
     for i in range(3):
         out = out.withColumn(f"stage{i}", F.coalesce(f"stage{i}", F.lit(0)).cast("bigint"))
-    chosen = (
-        F.when(F.col("stage0") > 0, F.lit(0))
-        .when(F.col("ask_c") & (F.col("stage1") > 0), F.lit(1))
-        .when(F.col("ask_m") & (F.col("stage2") > 0), F.lit(2))
-    )
-    return out.withColumn("chosen_stage", chosen.cast("int"))
+    return out.withColumn("chosen_stage", chosen_stage([F.col(f"stage{i}") for i in range(3)]))
 
 
 def relaxed_search(spark: SparkSession, requests: DataFrame, catalog: DataFrame, synonyms: DataFrame) -> DataFrame:
     """(request_id, id, rank, stage): rows of the first non-empty stage of the ladder
     all facets, then without connection, then without material (not cumulative)."""
-    staged = _staged_requests(requests)
-    ranked, counts = evaluate(spark, _all_stage_sigs(staged), catalog, synonyms)
+    staged = staged_requests(requests)
+    ranked, counts = evaluate(spark, all_stage_sigs(staged), catalog, synonyms)
     chosen = _stage_counts(staged, counts).where(F.col("chosen_stage").isNotNull())
     chosen = chosen.withColumn(
         "csig",
@@ -360,8 +372,8 @@ def relaxed_search(spark: SparkSession, requests: DataFrame, catalog: DataFrame,
 
 def stage_counts(spark: SparkSession, requests: DataFrame, catalog: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Per request: products found at each relaxation stage, and the stage chosen."""
-    staged = _staged_requests(requests)
-    _, counts = evaluate(spark, _all_stage_sigs(staged), catalog, synonyms)
+    staged = staged_requests(requests)
+    _, counts = evaluate(spark, all_stage_sigs(staged), catalog, synonyms)
     return _stage_counts(staged, counts).select("request_id", "stage0", "stage1", "stage2", "chosen_stage")
 
 

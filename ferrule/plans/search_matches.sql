@@ -1,5 +1,5 @@
 -- Brute-force search matches for every request and relaxation stage:
--- (request_id, stage, k, id, rank, groups) after the one-product-per-spec-sheet rule.
+-- (request_id, stage, k, id, gk, rank, groups) after the one-product-per-spec-sheet rule.
 WITH d AS (SELECT DISTINCT facet, term, target, ordinal FROM facet_synonyms),
 dl AS (SELECT facet, term, list(target ORDER BY ordinal) AS targets FROM d GROUP BY facet, term),
 r0 AS (
@@ -38,7 +38,7 @@ dd AS (
   SELECT *, row_number() OVER (PARTITION BY request_id, stage, gk ORDER BY extracted_at DESC NULLS FIRST, id DESC) AS g
   FROM m),
 rk AS (
-  SELECT request_id, stage, k, id,
+  SELECT request_id, stage, k, id, gk,
     row_number() OVER (PARTITION BY request_id, stage ORDER BY extracted_at DESC NULLS FIRST, id DESC) AS rank,
     count(*) OVER (PARTITION BY request_id, stage) AS groups
   FROM dd WHERE g = 1)

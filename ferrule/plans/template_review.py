@@ -27,13 +27,17 @@ def _fields(documents: DataFrame, side: str) -> DataFrame:
     return rows.where("field <> ''").groupBy("template_id", "field").agg(F.min_by(F.to_json("element"), "at").alias(side))
 
 
+def accepted(submissions: DataFrame) -> DataFrame:
+    """(template_id, template_data): of several submissions that hold a template the last counts."""
+    return submissions.where(J.is_object("template_data")).groupBy("template_id").agg(F.max_by("template_data", "submission_id").alias("template_data"))
+
+
 def review(submissions: DataFrame, templates: DataFrame) -> DataFrame:
     """(template_id, field, change, required_before, required_after) for every field of a submitted or its stored template.
 
-    Of several submissions of a template the last counts. Fields are compared as JSON values: the order of
-    keys doesn't matter, that of rules does.
+    Fields are compared as JSON values: the order of keys doesn't matter, that of rules does.
     """
-    last = submissions.where(J.is_object("template_data")).groupBy("template_id").agg(F.max_by("template_data", "submission_id").alias("template_data"))
+    last = accepted(submissions)
     new, old = _documents(last), _documents(templates.join(last, "template_id", "left_semi"))
     rows = _fields(old, "stored").join(_fields(new, "submitted"), ["template_id", "field"], "full")
     for side, documents in (("before", old), ("after", new)):
