@@ -8,7 +8,7 @@ texts, and the words around it are compared place by place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,10 @@ from ferrule import storage
 from ferrule.llm import arrays
 from ferrule.sources.tables import load
 
-MASKS = ("11110111", "110110111", "1101011011", "11100101011")
+#: Together these fit every stretch of LEAST_WORDS words of which SAME are equal.
+MASKS = ("11110111", "111001111", "1101011011", "11100101011")
+#: Items of so many words are shorter than every mask and must be copied exactly.
+SHORT = range(5, 8)
 #: A leak is a stretch of so many words, or a whole shorter item, of which this share is equal.
 LEAST_WORDS = 13
 SAME = 0.8
@@ -36,16 +39,20 @@ def normalised(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     return arrays.word_hashes(texts, words, lower=True), words.first
 
 
-def seeds(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word number and hash of every seed that lies inside one text."""
+def seeds(hashes: np.ndarray, first: np.ndarray, short: Sequence[int], whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, word number and hash of every seed that lies inside one text. All words of a stretch as
+    long as a number in ``short`` are a seed as well; if ``whole``, only where they are the whole text."""
     of = np.repeat(np.arange(len(first) - 1), np.diff(first))
     out = []
-    for number, mask in enumerate(MASKS):
+    for mask in (*MASKS, *("1" * words for words in short)):
         n = max(0, len(hashes) - len(mask) + 1)
-        value = np.full(n, number + 1, np.uint64)
+        value = np.full(n, int(mask, 2), np.uint64)
         for j in (j for j, c in enumerate(mask) if c == "1"):
             value += hashes[j : j + n] * _FACTORS[j]
-        at = np.flatnonzero(of[:n] == of[len(mask) - 1 :][:n])
+        fits = of[:n] == of[len(mask) - 1 :][:n]
+        if whole and "0" not in mask:
+            fits &= np.diff(first)[of[:n]] == len(mask)
+        at = np.flatnonzero(fits)
         out.append((of[at], at - first[of[at]], arrays.mix(value[at])))
     return tuple(map(np.concatenate, zip(*out, strict=True)))
 
@@ -69,18 +76,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (item_id, text) in ``docs`` (doc_id, text): one row per
     document and item, with doc_id, item_id, first_word and end_word of the document's stretch, and same, the share of equal words.
 
-    Case and marks don't count. Items shorter than the shortest mask (8 words) are too common to
-    prove a leak and are never found; nor is anything in null or empty texts. Rows that
-    share an id are reported together.
+    Case and marks don't count. Items of five to seven words are found where they are copied exactly; still
+    shorter ones are ordinary phrases that prove no leak and are never found. Nor is anything in null or
+    empty texts. Of rows that share an id each is searched, and the longest passage reported.
     """
     spark = docs.sparkSession
     seeded = "id long, words binary, seeds array<struct<place: long, seed: long>>"
 
-    def listed(known: np.ndarray | None):
+    def listed(known: np.ndarray | None, short: Sequence[int]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, texts in arrays.slices(batches, "text"):
                 hashes, first = normalised(texts)
-                of, place, value = seeds(hashes, first)
+                of, place, value = seeds(hashes, first, short, known is None)
                 value = arrays.signed(value)
                 if known is not None:
                     hit = known[np.minimum(np.searchsorted(known, value), len(known) - 1)] == value
@@ -105,23 +112,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["doc_id", "item_id", "first_word", "end_word", "same"])
 
     named = lambda df, name: df.select(F.col(name).cast("long").alias("id"), F.col("text").cast("string").alias("text")).where("id is not null")
-    items = storage.materialize(named(benchmark, "item_id").mapInArrow(listed(None), seeded), spark, "benchmark-seeds")
-    tests = items.select(F.col("id").alias("item_id"), F.explode("seeds").alias("s")).select("item_id", "s.seed", F.col("s.place").alias("item_place"))
+    items = storage.materialize(named(benchmark, "item_id").mapInArrow(listed(None, SHORT), seeded), spark, "benchmark-seeds")
+    # Rows that share an id are told apart by their words.
+    version = F.xxhash64("words")
+    tests = items.select(F.col("id").alias("item_id"), version.alias("item_version"), F.explode("seeds").alias("s")).select("item_id", "item_version", "s.seed", F.col("s.place").alias("item_place"))
+    # At most one row for each length in SHORT.
+    short = sorted(r[0] for r in items.select((F.length("words") / 8).cast("int").alias("n")).where(F.col("n") < len(MASKS[0])).distinct().collect())
     blocks = max(1, -(-tests.count() // BLOCK))
     found = None
     for i in range(blocks):
         own = tests.select("seed").distinct().where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == i).toArrow().column("seed").to_numpy()
         if len(own):
-            part = named(docs, "doc_id").mapInArrow(listed(np.sort(own)), seeded)
+            part = named(docs, "doc_id").mapInArrow(listed(np.sort(own), short), seeded)
             found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], "doc_id long, item_id long, first_word long, end_word long, same double")
     found = storage.materialize(found.where(F.size("seeds") > 0), spark, "seed-hits")
-    hits = found.select(F.col("id").alias("doc_id"), F.explode("seeds").alias("s")).select("doc_id", "s.place", "s.seed")
-    pairs = hits.join(tests, "seed").groupBy("doc_id", "item_id").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
-    texts = found.select(F.col("id").alias("doc_id"), F.col("words").alias("text")).dropDuplicates(["doc_id"])
-    whole = items.select(F.col("id").alias("item_id"), F.col("words").alias("item")).dropDuplicates(["item_id"])
-    return pairs.join(texts, "doc_id").join(whole, "item_id").mapInArrow(verify, "doc_id long, item_id long, first_word long, end_word long, same double")
+    hits = found.select(F.col("id").alias("doc_id"), version.alias("version"), F.explode("seeds").alias("s")).select("doc_id", "version", "s.place", "s.seed")
+    pairs = hits.join(tests, "seed").groupBy("doc_id", "version", "item_id", "item_version").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
+    texts = found.select(F.col("id").alias("doc_id"), version.alias("version"), F.col("words").alias("text")).dropDuplicates(["doc_id", "version"])
+    whole = items.select(F.col("id").alias("item_id"), version.alias("item_version"), F.col("words").alias("item")).dropDuplicates(["item_id", "item_version"])
+    passages = pairs.join(texts, ["doc_id", "version"]).join(whole, ["item_id", "item_version"]).mapInArrow(verify, "doc_id long, item_id long, first_word long, end_word long, same double")
+    passage = F.struct((F.col("end_word") - F.col("first_word")).alias("words"), "same", "first_word", "end_word")
+    longest = passages.groupBy("doc_id", "item_id").agg(F.max(passage).alias("p"))
+    return longest.select("doc_id", "item_id", "p.first_word", "p.end_word", "p.same")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

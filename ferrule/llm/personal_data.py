@@ -22,7 +22,9 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NUMBERED = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){6})\S++"
+# Six digits or more: groups of digits with single blanks or hyphens between them, or else one word.
+GROUPED = r"(?=(?:[\x20()-]{0,3}+[0-9]){6})\(?+[0-9]++\)?+(?:[\x20-]\(?+[0-9]++\)?+)++(?=[.,;:!?]?+(?:\s|\z))"
+NUMBERED = rf"(?<!\S)(?:{GROUPED}|(?=(?:[^\s0-9]*+[0-9]){{6}})\S++)"
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"
 
@@ -94,7 +96,7 @@ def scan(docs: DataFrame) -> DataFrame:
     share what context finds."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
-        "doc_id", *(spans.alias(kind) for kind, spans in known_spans(F.col("text")).items()), locate(F.col("text"), NUMBERED, F.col("text").rlike("[0-9]{3}")).alias("numbered")
+        "doc_id", *(spans.alias(kind) for kind, spans in known_spans(F.col("text")).items()), locate(F.col("text"), NUMBERED, F.col("text").rlike("(?:[0-9][^0-9]*+){6}")).alias("numbered")
     )
     found = storage.materialize(found, docs.sparkSession, "personal-data")
     seeds = F.flatten(F.array(*KINDS))

@@ -1,4 +1,7 @@
 import re
+from hashlib import sha256
+from itertools import combinations
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -66,6 +69,25 @@ def test_context_reveals_numbers(spark):
     assert [(r["doc_id"], r["context"][0]["value"]) for r in found] == [(99, "5550109999")]
 
 
+def test_context_reveals_grouped_numbers(spark):
+    # Made-up phone numbers, written with notation except in the last rows.
+    hidden = {90: "123 45 6789", 91: "(555) 010-1234", 92: "12-34-56"}
+    rows = [(i, f"text {i} call +1 (555) 010-{1000 + i} now") for i in range(20)] + [(i, f"please call {value}, or call 12 34 today") for i, value in hidden.items()]
+    found = personal_data.scan(spark.createDataFrame(rows, "doc_id long, text string")).where("size(context) > 0").collect()
+    assert {r["doc_id"]: [s["value"] for s in r["context"]] for r in found} == {i: [value] for i, value in hidden.items()}
+
+
+def test_learned_formats_find_credentials_without_notation(spark):
+    # Made-up keys of one format: a prefix, then digits and capitals.
+    key = lambda i: "key_" + "".join("0123456789ABCDEF"[b % 16] for b in sha256(str(i).encode()).digest()[:24])
+    rows = [(i, f"token = {key(i)} and the page /archive/of-old-papers/2024/volume-{i:03}") for i in range(300)]
+    rows += [(1000, f"they left {key(1000)} in the mail"), (1001, "see /archive/of-old-papers/2023/volume-999 there"), (1002, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["found"] for r in secret_scan.scan(docs, secret_scan.fit(docs)).collect()}
+    assert [(s["value"], s["kind"], s["known"]) for s in found[1000]] == [(key(1000), "assign", False)]
+    assert found[1001] == found[1002] == [] and all([s["known"] for s in found[i]] == [True] for i in range(300))
+
+
 def test_quality_on_held_out_labels(spark, sf01, shapes):
     labels = {r["doc_id"]: r["quality"] for r in load(spark, sf01, "labels").collect()}
     rows = [r for r in quality.document_quality(spark, sf01).collect() if r["held_out"] and labels.get(r["doc_id"]) is not None]
@@ -93,6 +115,19 @@ def test_leaks_survive_changed_words(spark, shapes):
     assert decontamination.leaks(docs, benchmark.where("item_id > 7")).count() == 0
 
 
+def test_a_seed_fits_every_leak():
+    words = decontamination.LEAST_WORDS
+    for changed in combinations(range(words), words - ceil(decontamination.SAME * words)):
+        assert any(all(mask[i - at] == "0" for i in changed if 0 <= i - at < len(mask)) for mask in decontamination.MASKS for at in range(words - len(mask) + 1))
+
+
+def test_leaks_of_short_items_and_of_shared_ids(spark):
+    # Made-up texts; two rows share an id, and only one of them holds the item.
+    docs = spark.createDataFrame([(1, "they asked: Who built the first mill? Nobody knew"), (1, "another text under the same id, which says nothing"), (2, "who built the last mill, they asked"), (3, "who built the")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who built the first mill?"), (8, "who built the")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.leaks(docs, benchmark).collect()] == [(1, 7, 2, 7, 1.0)]
+
+
 def test_neighbours_against_all_pairs(spark):
     from pyspark.sql import functions as F
 
