@@ -146,6 +146,20 @@ def test_neighbours_against_all_pairs(spark):
     assert hits >= 0.9 * 10 * found.query_id.nunique()
 
 
+def test_neighbours_of_very_unequal_lengths(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up vectors: a few long ones are the nearest of many, and far from them in the graph.
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(4000, 32)) * np.exp(1.5 * rng.normal(size=(4000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.search(table, F.col("vec_id") % 20 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    near = vectors[::20] @ vectors.T
+    near[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    nearest = np.argsort(-near, axis=1)[:, :20]
+    assert sum(len(found[20 * i] & set(own.tolist())) for i, own in enumerate(nearest)) >= 0.9 * nearest.size
+
+
 def nearest_found(edges, x):
     """The share of each vector's ten nearest others that ``edges`` lead to."""
     near = x @ x.T
