@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ferrule.operators import matching
 from ferrule.plans import removal_counts, scored
 from ferrule.plans.sql import compose
 from models import as_object, table
@@ -60,3 +61,13 @@ def test_requests_that_remove_everything_match_nothing(spark, sf01):
     counts = removal_counts.scored_search_relaxed(spark, sf01).where("facet = 'size'").collect()
     found = {r["request_id"] for r in scored.q_scored_component_search(spark, sf01).select("request_id").distinct().collect()}
     assert {r["request_id"] for r in counts if r["matched"]} == found
+
+
+def test_pairs_of_one_size_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(matching, "SHARE", 10)
+    monkeypatch.setattr(matching, "TASK_PAIRS", 400)
+    left = spark.range(60).selectExpr("id AS a", "if(id < 50, '2', '3') AS size")
+    right = spark.range(80).selectExpr("id AS b", "if(id < 70, '2', '4') AS size")
+    pairs = matching.equal_pairs(left, right, "size")
+    assert sorted((r["a"], r["b"]) for r in pairs.collect()) == [(a, b) for a in range(50) for b in range(70)]
+    assert pairs.select(F.spark_partition_id().alias("task")).distinct().count() >= 4
