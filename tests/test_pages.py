@@ -2,9 +2,11 @@ import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ferrule.operators import shred
 from ferrule.operators.shred import shred_html
 from ferrule.plans import pages
 from models import table
@@ -204,3 +206,12 @@ def test_advice_names_what_no_label_covers(spark, sf01):
     rows = pages.q_extraction_advice(spark, sf01).collect()
     assert all(("no label for size" in r["advice"]) for r in rows if not r["pairs"])
     assert any("no label for size" not in r["advice"] for r in rows)
+
+
+def test_elements_are_handed_on_as_they_come(monkeypatch):
+    monkeypatch.setattr(shred, "MOST_LETTERS", 20_000)
+    # Made-up pages of 21 elements each.
+    html = "<ul>" + "<li>Ball Valve</li>" * 20 + "</ul>"
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(50)), "html": [html] * 50})
+    parts = list(shred._shred_batches(iter([batch])))
+    assert sum(map(len, parts)) == 50 * 21 and max(map(len, parts)) < 50
