@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.plans.catalog import winning_documents
-from ferrule.plans.search import all_stage_sigs, by_stage, chosen_stage, expand, matching_pairs, slim_catalog, staged_requests
+from ferrule.plans.search import all_stage_sigs, by_stage, chosen_stage, expand, matching_pairs, sheet_kinds, slim_catalog, staged_requests
 from ferrule.sources.tables import load
 from ferrule.storage import materialize
 
@@ -27,7 +27,11 @@ def both_catalogues(catalog: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _tally(before: Column, after: Column) -> list[Column]:
-    return [F.count_if(before).alias("before"), F.count_if(after).alias("after"), F.count_if(before & after).alias("both")]
+    return [_sheets(before).alias("before"), _sheets(after).alias("after"), _sheets(before & after).alias("both")]
+
+
+def _sheets(held: Column) -> Column:
+    return F.sum(F.when(held, F.col("sheets")).otherwise(F.lit(0)))
 
 
 def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFrame, synonyms: DataFrame) -> DataFrame:
@@ -37,11 +41,12 @@ def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFra
     A sheet found both times is no difference, whatever else changed in its products.
     """
     spark = requests.sparkSession
-    products = materialize(both_catalogues(catalog, documents), spark, "products-before-and-after")
+    products = materialize(sheet_kinds(both_catalogues(catalog, documents), *SIDES), spark, "products-before-and-after")
     staged = staged_requests(requests)
     e = materialize(expand(all_stage_sigs(staged), synonyms), spark, "search_signatures")
     drivers = e.select("sig", "driver")
-    held = [F.bool_or(side).alias(side) for side in SIDES]
+    # A row stands for all sheets that hold the same products at the same times.
+    held = [F.first("sheets").alias("sheets"), *[F.bool_or(side).alias(side) for side in SIDES]]
     found = materialize(matching_pairs(e, products).groupBy("sig", "gk").agg(*held), spark, "sheets-found")
 
     # Sheets that a signature finds for want of a condition are counted once for all such signatures: every
@@ -54,8 +59,8 @@ def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFra
     shared = kinds.groupBy("driver").agg(F.struct(*_tally(free("before"), free("after"))).alias("shared"))
 
     own = found.join(drivers, "sig")
-    by_pressure = own.where("driver = 'pressure'").join(per_sheet, "gk").select("sig", *SIDES, *[free(side).alias(f"free_{side}") for side in SIDES])
-    other = own.where("driver <> 'pressure'").select("sig", *SIDES, *[F.lit(False).alias(f"free_{side}") for side in SIDES])
+    by_pressure = own.where("driver = 'pressure'").join(per_sheet.drop("sheets"), "gk").select("sig", "sheets", *SIDES, *[free(side).alias(f"free_{side}") for side in SIDES])
+    other = own.where("driver <> 'pressure'").select("sig", "sheets", *SIDES, *[F.lit(False).alias(f"free_{side}") for side in SIDES])
     now = [F.col(side) | F.col(f"free_{side}") for side in SIDES]
     already = [F.col(f"free_{side}") for side in SIDES]
     added = by_pressure.unionByName(other).groupBy("sig").agg(F.struct(*_tally(*now)).alias("now"), F.struct(*_tally(*already)).alias("already"))
@@ -84,7 +89,7 @@ def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFra
     met = met.join(drivers.withColumnRenamed("sig", "relaxed"), "relaxed").join(per_sheet, "gk")
     in_relaxed = lambda side: F.coalesce(F.col(f"relaxed_{side}"), F.lit(False)) | free(side)
     common = F.when(F.col("relaxes"), F.col("strict_before") & in_relaxed("after")).otherwise(F.col("strict_after") & in_relaxed("before"))
-    common = met.groupBy("strict", "relaxed", "relaxes").agg(F.count_if(common).alias("common"))
+    common = met.groupBy("strict", "relaxed", "relaxes").agg(_sheets(common).alias("common"))
     both = F.coalesce("both", "common", F.lit(0))
     return rows.join(common, ["strict", "relaxed", "relaxes"], "left").select(
         "request_id", "stage_before", "stage_after", "found_before", "found_after", (F.col("found_after") - both).alias("gained"), (F.col("found_before") - both).alias("lost")

@@ -14,3 +14,15 @@ def test_stage_counts_match_sql(spark, sf01):
 
 def test_relaxed_search_matches_sql(spark, sf01):
     assert_same(search.relaxed_search_batch(spark, sf01), sf01, compose("relaxed_search"))
+
+
+def test_equal_products_are_joined_once(spark):
+    # Made-up products: 50 sheets of one kind, and one sheet with a product of each of two kinds.
+    rows = [(i, f"s{i}", i, "Ball Valve", "2", "Brass", "150", None, None) for i in range(50)]
+    rows += [(90, "both", 90, "Ball Valve", "2", "Brass", "150", None, None), (91, "both", 91, "Ball Valve", "3", "Brass", None, None, None)]
+    columns = "id long, gk string, extracted_at long, valve_type string, size_nominal string, body_material string, pressure_class string, inlet string, outlet string"
+    products = spark.createDataFrame(rows, columns)
+    kinds = search.sheet_kinds(products).collect()
+    assert sorted((r["sheets"], r["size_nominal"]) for r in kinds) == [(1, "2"), (1, "3"), (50, "2")]
+    first = search.newest_per_kind(products).where("nth <= 2").collect()
+    assert sorted((r["size_nominal"], r["nth"], r["best"]["tie"]) for r in first) == [("2", 1, 90), ("2", 2, 49), ("3", 1, 91)]
