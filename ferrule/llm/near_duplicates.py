@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ferrule import storage
 from ferrule.llm import arrays
 from ferrule.llm.linking import SMALL, link
+from ferrule.operators.matching import equal_pairs
 from ferrule.sources.tables import load
 
 WORDS = 5
@@ -177,15 +178,15 @@ def by_rare_shingles(docs: DataFrame, width: int, percent: int) -> Callable[[Dat
         counts = storage.materialize(rows.groupBy("shingle").agg(F.count("*").alias("n")), spark, "shingle-counts")
         ranked = rows.join(counts.hint("merge"), "shingle").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s"))
         rarest = F.slice("s", 1, (F.floor((100 - percent) * F.size("s") / 100) + 1).cast("int"))
-        keys = ranked.select("node", F.size("s").alias("size"), F.explode(rarest).alias("k")).where("k.n > 1").select("node", "size", F.col("k.shingle").alias("bucket"), "k.n")
+        keys = ranked.select("node", F.size("s").alias("size"), F.posexplode(rarest).alias("at", "k")).where("k.n > 1").select("node", "size", "at", F.col("k.shingle").alias("bucket"), "k.n")
         keys = storage.materialize(keys.join(unsettled, "node"), spark, "rare-shingles")
-        # A shingle that is common even here leads to one centre only; similar sets share rarer ones too.
-        other = F.struct(F.col("node").alias("other"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-        few = keys.where(F.col("n") <= SMALL).select("bucket", other.alias("o"))
-        centres = keys.where(F.col("n") > SMALL).groupBy("bucket").agg(F.min(other).alias("o"))
-        near = keys.join(few.unionByName(storage.materialize(centres, spark, "centres")).select("bucket", "o.*").hint("merge"), "bucket")
-        near = near.where("component <> component_b").where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-        found = storage.materialize(near.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), spark, "pairs")
+        other = lambda rows: rows.select("bucket", F.col("node").alias("other"), F.col("size").alias("size_b"), F.col("component").alias("component_b"), F.col("at").alias("at_b"))
+        few, many = keys.where(F.col("n") <= SMALL).drop("n"), keys.where(F.col("n") > SMALL).drop("n")
+        near = few.join(other(few), "bucket").unionByName(equal_pairs(many, other(many), "bucket"))
+        near = near.where("node < other and component <> component_b").where(100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+        # Seen from the rarest shingle that two sets share, only those after it can be common too.
+        near = near.where((100 + percent) * F.least(F.col("size") - F.col("at"), F.col("size_b") - F.col("at_b")) >= percent * (F.col("size") + F.col("size_b")))
+        found = storage.materialize(near.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), spark, "pairs")
         storage.discard(sets, rows, counts, keys)
         return found
 

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from ferrule.llm import lines, near_duplicates, repeats
 from ferrule.sources.tables import load
 
@@ -114,3 +116,14 @@ def test_close_agrees_with_the_plain_distance_table():
         for y in words:
             for similarity in (0.5, 0.8, 0.9):
                 assert lines.close(x, y, similarity) == (distance(x, y) <= (1 - similarity) * max(len(x), len(y)) + 1e-9), (x, y)
+
+
+def test_pairs_that_share_only_common_shingles_are_candidates(spark):
+    # Made-up texts of 44 out of 50 words, so that every word stands in most of them.
+    rng = np.random.default_rng(6)
+    words = [set(rng.permutation(50)[:44].tolist()) for _ in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(f"w{w}" for w in own)) for i, own in enumerate(words)], "doc_id long, text string")
+    unsettled = docs.selectExpr("doc_id AS node", "doc_id AS component")
+    found = {tuple(r) for r in near_duplicates.by_rare_shingles(docs, 1, 80)(unsettled).collect()}
+    alike = {(a, b) for b in range(60) for a in range(b) if 100 * len(words[a] & words[b]) >= 80 * len(words[a] | words[b])}
+    assert alike and alike <= found
