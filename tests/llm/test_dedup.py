@@ -1,11 +1,12 @@
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
 
-from ferrule.llm import lines, near_duplicates, repeats
+from ferrule.llm import arrays, lines, near_duplicates, repeats
 from ferrule.sources.tables import load
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,25 @@ def test_lines_with_a_changed_word_meet(spark, sf001):
     assert len(near) > 200 and sum(i in gone for i in near) >= 0.95 * len(near)
 
 
+def test_similar_lines_of_one_template_are_all_found(spark):
+    # Made-up lines: all share the words of four blocks. The two of a pair also share most words of the other blocks, but differ in a word of each.
+    chance = random.Random(5)
+
+    def word(block):
+        while True:
+            letters = "".join(chance.choices(string.ascii_lowercase, k=9))
+            texts = arrays.Texts(np.frombuffer(letters.encode(), np.uint8), np.array([0, 9]))
+            if int(arrays.word_hashes(texts, arrays.split(texts))[0] >> np.uint64(40)) % lines.BLOCKS == block:
+                return letters
+
+    template, rows = [word(2 + i % 4) for i in range(8)], []
+    for pair in range(40):
+        own = [word(i % 2) for i in range(6)]
+        rows += [(2 * pair, " ".join(template + own)), (2 * pair + 1, " ".join(template + own[:4] + [word(0), word(1)]))]
+    gone = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(r["doc_id"] for r in gone) == [2 * pair + 1 for pair in range(40)]
+
+
 def test_lines_of_odd_texts(shapes, nothing):
     got = {r["doc"]["doc_id"]: r["removed"] for r in lines.without_repeated_lines(shapes).collect()}
     assert got == dict.fromkeys(range(7), 0) | {7: 1}
