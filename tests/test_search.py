@@ -26,3 +26,12 @@ def test_equal_products_are_joined_once(spark):
     assert sorted((r["sheets"], r["size_nominal"]) for r in kinds) == [(1, "2"), (1, "3"), (50, "2")]
     first = search.newest_per_kind(products).where("nth <= 2").collect()
     assert sorted((r["size_nominal"], r["nth"], r["best"]["tie"]) for r in first) == [("2", 1, 90), ("2", 2, 49), ("3", 1, 91)]
+
+
+def test_a_join_key_needs_only_its_newest_sheets(spark):
+    # Made-up products of 30 valve types: who asks for a connection only needs the newest of them, whatever their type.
+    rows = [(i, f"s{i}", i, f"Type {i % 30}", "2", "Brass", None, "NPT", None) for i in range(90)]
+    columns = "id long, gk string, extracted_at long, valve_type string, size_nominal string, body_material string, pressure_class string, inlet string, outlet string"
+    kinds = search.newest_per_kind(spark.createDataFrame(rows, columns))
+    listed = search.newest_per_kind(kinds, ["inlet", *search.OPEN_FACETS]).where("nth <= 3").collect()
+    assert sorted((r["nth"], r["best"]["tie"]) for r in listed) == [(1, 89), (2, 88), (3, 87)]
