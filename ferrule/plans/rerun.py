@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.plans.catalog import winning_documents
-from ferrule.plans.search import all_stage_sigs, by_stage, chosen_stage, expand, matching_pairs, sheet_kinds, slim_catalog, staged_requests
+from ferrule.plans.search import by_stage, chosen_stage, matching_pairs, merge_signatures, sheet_kinds, slim_catalog, staged_requests
 from ferrule.sources.tables import load
 from ferrule.storage import materialize
 
@@ -42,12 +42,11 @@ def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFra
     """
     spark = requests.sparkSession
     products = materialize(sheet_kinds(both_catalogues(catalog, documents), *SIDES), spark, "products-before-and-after")
-    staged = staged_requests(requests)
-    e = materialize(expand(all_stage_sigs(staged), synonyms), spark, "search_signatures")
-    drivers = e.select("sig", "driver")
+    staged, conditions = merge_signatures(spark, staged_requests(requests), products, synonyms)
+    drivers = conditions.select("sig", "driver")
     # A row stands for all sheets that hold the same products at the same times.
     held = [F.first("sheets").alias("sheets"), *[F.bool_or(side).alias(side) for side in SIDES]]
-    found = materialize(matching_pairs(e, products).groupBy("sig", "gk").agg(*held), spark, "sheets-found")
+    found = materialize(matching_pairs(conditions, products).groupBy("sig", "gk").agg(*held), spark, "sheets-found")
 
     # Sheets that a signature finds for want of a condition are counted once for all such signatures: every
     # sheet where no facet is asked, those with a product of no pressure class where only a pressure is.

@@ -35,3 +35,32 @@ def test_a_join_key_needs_only_its_newest_sheets(spark):
     kinds = search.newest_per_kind(spark.createDataFrame(rows, columns))
     listed = search.newest_per_kind(kinds, ["inlet", *search.OPEN_FACETS]).where("nth <= 3").collect()
     assert sorted((r["nth"], r["best"]["tie"]) for r in listed) == [(1, 89), (2, 88), (3, 87)]
+
+
+def _made_up_search(spark):
+    """Made-up products and a dictionary in which 'threaded' stands for two ends."""
+    rows = [(1, "u1", "s1", "Ball Valve", "1/2", "Brass", None, "NPT", "Threaded"), (2, "u2", "s2", "Ball Valve", '1/2"', "Brass", "150", "NPT", "NPT"), (3, "u3", "s3", "ball valve", "2", "Bronze", "300", None, "Threaded")]
+    rows += [(4, "u4", "s3", "Ball Valve", "1/2", "Brass", "300", "Press", "NPT"), (5, "u5", None, "Ball Valve", "1/2", "Brass", "150", "NPT", "NPT")]
+    columns = "id long, source_url string, spec_sheet_url string, valve_type string, size_nominal string, body_material string, pressure_class string, end_connection_inlet string, end_connection_outlet string"
+    catalog = spark.createDataFrame(rows, columns).selectExpr("*", "timestamp'2026-03-01' + make_interval(0, 0, 0, int(id)) as extracted_at")
+    synonyms = spark.createDataFrame([("connection", "threaded", "Threaded", 0), ("connection", "threaded", "NPT", 1), ("abbrev", "bv", "ball valve", 0), ("size", "0.5", "1/2", 0)], "facet string, term string, target string, ordinal int")
+    asked = [(1, "Ball Valve", "1/2", "Threaded", None), (2, "BV", "'1/2'", "threaded ", None), (3, "ball", ' 1/2" ', "THREADED", "150"), (4, "Ball Valve", "1/2", "Unknown", None), (5, None, None, None, "150"), (6, None, None, None, None)]
+    requests = spark.createDataFrame(asked, "request_id long, valve_type string, size string, end_connection string, pressure_class string").selectExpr("*", "string(null) as material", "int(null) as max_results")
+    return requests, catalog, synonyms
+
+
+def test_requests_that_mean_the_same_are_one_condition(spark):
+    requests, catalog, synonyms = _made_up_search(spark)
+    kinds = search.newest_sheets(spark, catalog)
+    staged, conditions = search.merge_signatures(spark, search.staged_requests(requests), kinds, synonyms, ("sig0",))
+    number = {r["request_id"]: r["sig0"] for r in staged.collect()}
+    assert number[1] == number[2] and len(set(number.values())) == 5 == conditions.count()
+
+
+def test_a_sheet_reached_in_several_ways_counts_once(spark):
+    requests, catalog, synonyms = _made_up_search(spark)
+    counts = {r["request_id"]: tuple(r)[1:] for r in search.stage_counts(spark, requests, catalog, synonyms).collect()}
+    assert counts == {1: (4, 4, 4, 0), 2: (4, 4, 4, 0), 3: (3, 3, 3, 0), 4: (0, 4, 0, 1), 5: (3, 3, 3, 0), 6: (4, 4, 4, 0)}
+    found = search.relaxed_search(spark, requests, catalog, synonyms).collect()
+    ids = {i: [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["request_id"] == i] for i in range(1, 7)}
+    assert ids == {1: [5, 4, 2, 1], 2: [5, 4, 2, 1], 3: [5, 2, 1], 4: [5, 4, 2, 1], 5: [5, 2, 1], 6: [5, 4, 2, 1]}
