@@ -71,3 +71,9 @@ def test_pairs_of_one_size_are_dealt_to_several_tasks(spark, monkeypatch):
     pairs = matching.equal_pairs(left, right, "size")
     assert sorted((r["a"], r["b"]) for r in pairs.collect()) == [(a, b) for a in range(50) for b in range(70)]
     assert pairs.select(F.spark_partition_id().alias("task")).distinct().count() >= 4
+
+
+def test_components_nobody_asks_for_are_left_out_before_they_are_ranked(spark, sf01):
+    plan = scored.q_scored_component_search(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    ranked = plan[plan.index("windowspecdefinition(mask"):]
+    assert "Join LeftSemi" in ranked
