@@ -6,11 +6,13 @@ one table whose rows say when they hold, so that every signature is matched once
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.plans.catalog import winning_documents
-from ferrule.plans.search import by_stage, chosen_stage, matching_pairs, merge_signatures, sheet_kinds, slim_catalog, staged_requests
+from ferrule.plans.search import CHOICES, by_stage, chosen_stage, count_sheets, each_fit, fitting_choices, merge_signatures, number_choices, sheet_kinds, slim_catalog, staged_requests
 from ferrule.sources.tables import load
 from ferrule.storage import materialize
 
@@ -41,30 +43,12 @@ def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFra
     A sheet found both times is no difference, whatever else changed in its products.
     """
     spark = requests.sparkSession
-    products = materialize(sheet_kinds(both_catalogues(catalog, documents), *SIDES), spark, "products-before-and-after")
+    products = materialize(both_catalogues(catalog, documents), spark, "products-before-and-after")
     staged, conditions = merge_signatures(spark, staged_requests(requests), products, synonyms)
-    drivers = conditions.select("sig", "driver")
+    conditions, choices = number_choices(spark, conditions)
     # A row stands for all sheets that hold the same products at the same times.
-    held = [F.first("sheets").alias("sheets"), *[F.bool_or(side).alias(side) for side in SIDES]]
-    found = materialize(matching_pairs(conditions, products).groupBy("sig", "gk").agg(*held), spark, "sheets-found")
-
-    # Sheets that a signature finds for want of a condition are counted once for all such signatures: every
-    # sheet where no facet is asked, those with a product of no pressure class where only a pressure is.
-    unclassed = [F.bool_or(F.col(side) & F.col("pressure_class").isNull()).alias(f"unclassed_{side}") for side in SIDES]
-    sheets = materialize(products.groupBy("gk").agg(*held, *unclassed), spark, "sheets")
-    free = lambda side: F.when(F.col("driver") == "none", F.col(f"all_{side}")).when(F.col("driver") == "pressure", F.col(f"unclassed_{side}")).otherwise(F.lit(False))
-    per_sheet = sheets.withColumnsRenamed({side: f"all_{side}" for side in SIDES})
-    kinds = per_sheet.withColumn("driver", F.explode(F.array(F.lit("none"), F.lit("pressure"))))
-    shared = kinds.groupBy("driver").agg(F.struct(*_tally(free("before"), free("after"))).alias("shared"))
-
-    own = found.join(drivers, "sig")
-    by_pressure = own.where("driver = 'pressure'").join(per_sheet.drop("sheets"), "gk").select("sig", "sheets", *SIDES, *[free(side).alias(f"free_{side}") for side in SIDES])
-    other = own.where("driver <> 'pressure'").select("sig", "sheets", *SIDES, *[F.lit(False).alias(f"free_{side}") for side in SIDES])
-    now = [F.col(side) | F.col(f"free_{side}") for side in SIDES]
-    already = [F.col(f"free_{side}") for side in SIDES]
-    added = by_pressure.unionByName(other).groupBy("sig").agg(F.struct(*_tally(*now)).alias("now"), F.struct(*_tally(*already)).alias("already"))
-    count = lambda c: F.coalesce(F.col(f"shared.{c}"), F.lit(0)) + F.coalesce(F.col(f"now.{c}") - F.col(f"already.{c}"), F.lit(0))
-    counts = drivers.join(shared, "driver", "left").join(added, "sig", "left").select("sig", F.struct(*[count(c).alias(c) for c in (*SIDES, "both")]).alias("n"))
+    kinds = materialize(sheet_kinds(fitting_choices(products, choices), *SIDES, facets=CHOICES), spark, "sheet-kinds")
+    counts = count_sheets(conditions, kinds, [F.struct(*_tally(F.col("before"), F.col("after"))).alias("n")], *SIDES)
 
     stages = by_stage(staged).join(counts, "sig").groupBy("request_id").agg(*[F.max(F.when(F.col("stage") == i, F.col("n"))).alias(f"n{i}") for i in range(3)])
     rows = staged.join(stages, "request_id").withColumns({f"stage_{side}": chosen_stage([F.col(f"n{i}.{side}") for i in range(3)]) for side in SIDES})
@@ -80,17 +64,18 @@ def changed_requests(requests: DataFrame, catalog: DataFrame, documents: DataFra
     )
     rows = materialize(rows.where(~before.eqNullSafe(after) | (F.col("found_before") != F.col("both")) | (F.col("found_after") != F.col("both"))), spark, "changed-requests")
 
-    # Where another stage answers, two signatures are compared. The stricter one asks for a material or a
-    # connection, so all its sheets are listed in ``found``.
-    turns = rows.where("strict is not null").select("strict", "relaxed", "relaxes").distinct()
-    listed = lambda sig, name: found.select(F.col("sig").alias(sig), "gk", *[F.col(side).alias(f"{name}_{side}") for side in SIDES])
-    met = turns.join(listed("strict", "strict"), "strict").join(listed("relaxed", "relaxed"), ["relaxed", "gk"], "left")
-    met = met.join(drivers.withColumnRenamed("sig", "relaxed"), "relaxed").join(per_sheet, "gk")
-    in_relaxed = lambda side: F.coalesce(F.col(f"relaxed_{side}"), F.lit(False)) | free(side)
-    common = F.when(F.col("relaxes"), F.col("strict_before") & in_relaxed("after")).otherwise(F.col("strict_after") & in_relaxed("before"))
-    common = met.groupBy("strict", "relaxed", "relaxes").agg(_sheets(common).alias("common"))
+    # Where another stage answers, two conditions are compared. The stricter one finds nothing on one side, so
+    # few sheets are listed for it, and only these are tried with the other.
+    turn = ["strict", "relaxed", "relaxes"]
+    turns = rows.where("strict is not null").select(*turn).distinct().join(conditions.withColumnRenamed("sig", "strict"), "strict")
+    turns = materialize(turns.join(conditions.select(F.col("sig").alias("relaxed"), F.struct(*CHOICES).alias("other")), "relaxed"), spark, "changed-stages")
+    listed = each_fit(kinds.select("gk", *SIDES, *CHOICES)).join(turns, [*CHOICES]).groupBy(*turn, "other", "gk").agg(*[F.bool_or(side).alias(f"strict_{side}") for side in SIDES])
+    fits = functools.reduce(Column.__and__, [F.array_contains(name, F.col(f"other.{name}")) for name in CHOICES])
+    met = listed.join(kinds, "gk").groupBy(*turn, "gk", *[f"strict_{side}" for side in SIDES]).agg(F.first("sheets").alias("sheets"), *[F.bool_or(fits & F.col(side)).alias(side) for side in SIDES])
+    common = F.when(F.col("relaxes"), F.col("strict_before") & F.col("after")).otherwise(F.col("strict_after") & F.col("before"))
+    common = met.groupBy(*turn).agg(_sheets(common).alias("common"))
     both = F.coalesce("both", "common", F.lit(0))
-    return rows.join(common, ["strict", "relaxed", "relaxes"], "left").select(
+    return rows.join(common, turn, "left").select(
         "request_id", "stage_before", "stage_after", "found_before", "found_after", (F.col("found_after") - both).alias("gained"), (F.col("found_before") - both).alias("lost")
     )
 

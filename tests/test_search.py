@@ -64,3 +64,30 @@ def test_a_sheet_reached_in_several_ways_counts_once(spark):
     found = search.relaxed_search(spark, requests, catalog, synonyms).collect()
     ids = {i: [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["request_id"] == i] for i in range(1, 7)}
     assert ids == {1: [5, 4, 2, 1], 2: [5, 4, 2, 1], 3: [5, 2, 1], 4: [5, 4, 2, 1], 5: [5, 2, 1], 6: [5, 4, 2, 1]}
+
+
+def test_products_are_told_apart_only_by_what_is_asked(spark):
+    requests, catalog, synonyms = _made_up_search(spark)
+    products = search.slim_catalog(catalog)
+    _, conditions = search.merge_signatures(spark, search.staged_requests(requests), products, synonyms)
+    _, choices = search.number_choices(spark, conditions)
+    fits = {r["id"]: tuple(tuple(r[name]) for name in search.CHOICES) for r in search.fitting_choices(products, choices).collect()}
+    # Products 2 and 5 spell their size differently; product 1 has no pressure class and fits any.
+    assert fits[2] == fits[5] != fits[3] and len(fits[1][-1]) >= len(fits[2][-1])
+
+
+def test_searches_look_back_as_far_as_they_need(spark):
+    # Made-up products, two to a sheet, of which only the oldest are of bronze.
+    columns = ["id", "concat('u', id) as source_url", "concat('s', id div 2) as spec_sheet_url", "timestamp_seconds(id) as extracted_at", "'Ball Valve' as valve_type", "'2' as size_nominal"]
+    columns += ["if(id < 10, 'Bronze', 'Brass') as body_material", *[f"string(null) as {c}" for c in ("pressure_class", "end_connection_inlet", "end_connection_outlet")]]
+    catalog = spark.range(5000).selectExpr(*columns)
+    asked = spark.createDataFrame([(1, "Bronze", 4), (2, "Brass", 3), (3, None, 2)], "request_id long, material string, max_results int")
+    asked = asked.selectExpr("*", *[f"string(null) as {c}" for c in ("valve_type", "size", "pressure_class", "end_connection")])
+    synonyms = spark.createDataFrame([], "facet string, term string, target string, ordinal int")
+    kinds = search.newest_sheets(spark, catalog)
+    _, conditions = search.merge_signatures(spark, search.staged_requests(asked), kinds, synonyms)
+    conditions, choices = search.number_choices(spark, conditions)
+    forms = search.sheet_forms(spark, kinds, choices).collect()
+    assert sorted(r["youngest"] for r in forms) == [0, len(search.AGES)]
+    found = search.relaxed_search(spark, asked, catalog, synonyms).orderBy("request_id", "rank").collect()
+    assert [(r["request_id"], r["id"]) for r in found] == [(1, 9), (1, 7), (1, 5), (1, 3), (2, 4999), (2, 4997), (2, 4995), (3, 4999), (3, 4997)]
